@@ -66,16 +66,20 @@ def _optional_scalar(x: Column, name: str) -> Column:
     return F.when(x.isNotNull() & ~is_scalar(x), F.lit(f"invalid_{name}"))
 
 
-def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False) -> DataFrame:
     """Judge every non-empty line and flatten the accepted ones.
 
     Keeps every input column and adds the ten post columns (NULL on rejected
     rows) and ``reject_reason`` (NULL on accepted rows). The JSON text is
     parsed once per line: the parse sits in a generator, so filters on the
     result are not pushed below it and never re-parse the line.
+
+    Empty lines are dropped; with ``keep_empty`` they stay, with every added
+    column NULL, and an ``attempted`` column tells them apart.
     """
     keep = [c for c in lines.columns if c != value]
-    parsed = drop_empty_lines(lines, value).select(
+    source = lines if keep_empty else drop_empty_lines(lines, value)
+    parsed = source.select(
         *keep, F.col(value), F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_v")
     )
     root = parsed.select(*keep, value, "_v", struct_of(F.col("_v"), _ROOT_KEYS).alias("_r"))
@@ -108,8 +112,9 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         F.when(retweet_present, _optional_scalar(ru["name"], "retweet_user_name")),
         _optional_scalar(r["lang"], "lang"),
     )
-    judged = nested.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
+    attempted = F.col(value) != ""
+    judged = nested.withColumn("reject_reason", F.when(attempted, reason))
+    ok = attempted & F.col("reject_reason").isNull()
     post = {
         "post_id": integer_or_null(r["id"]),
         "text": scalar_text(r["text"]),
@@ -126,6 +131,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         *keep, value,
         *[F.when(ok, expr).alias(name) for name, expr in post.items()],
         "reject_reason",
+        *([attempted.alias("attempted")] if keep_empty else []),
     )
 
 
