@@ -127,12 +127,15 @@ def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False
         "timestamp_ms": integer_or_null(r["timestamp_ms"]),
         "lang": scalar_text(r["lang"]),
     }
-    return judged.select(
-        *keep, value,
+    # The results leave through a generator as well: a later filter on any
+    # post column then stays above it instead of being pushed down and
+    # copying the whole validation chain into its condition.
+    result = F.struct(
         *[F.when(ok, expr).alias(name) for name, expr in post.items()],
-        "reject_reason",
+        F.col("reject_reason"),
         *([attempted.alias("attempted")] if keep_empty else []),
     )
+    return judged.select(*keep, value, F.inline(F.array(result)))
 
 
 def accepted_posts(parsed: DataFrame) -> DataFrame:

@@ -257,3 +257,84 @@ def most_retweeted_users(spark: SparkSession, base: str) -> DataFrame:
     return _most_retweeted(_posts(spark, base), 10)
 
 
+
+
+# Sketches and samples
+
+
+def approx_distinct_posts(spark: SparkSession, base: str) -> DataFrame:
+    """est_posts: distinct accepted post ids, from a HyperLogLog sketch."""
+    from feedlens.operators.approx import approx_distinct
+
+    return approx_distinct(_posts(spark, base), "post_id", 0.005, "est_posts")
+
+
+def approx_distinct_users_per_language(spark: SparkSession, base: str) -> DataFrame:
+    """language, est_users from one fixed-size sketch per name."""
+    from feedlens.operators.approx import approx_distinct_by
+
+    return approx_distinct_by(_named(spark, base), "language", "user_id", 12, "est_users")
+
+
+def _named_sample(spark: SparkSession, base: str):
+    from feedlens.operators.approx import sample_lines
+
+    sample, fraction = sample_lines(T.feed_lines(spark, base))
+    posts = accepted_posts(parse_lines(sample))
+    return L.post_languages(posts, _names(spark, base)), fraction
+
+
+def approx_top_languages(spark: SparkSession, base: str) -> DataFrame:
+    """language, est_posts for names holding about 1% or more of posts, from a sample."""
+    from feedlens.operators.approx import heavy_hitters
+
+    named, fraction = _named_sample(spark, base)
+    return heavy_hitters(named.select("language"), fraction)
+
+
+def approx_undetermined_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """est_ratio: the undetermined share estimated from a sample of lines."""
+    from feedlens.operators.approx import sampled_share
+
+    named, _ = _named_sample(spark, base)
+    return sampled_share(named.select("language"))
+
+
+def sample_posts_per_language(spark: SparkSession, base: str) -> DataFrame:
+    """line_id, language, post_id, text: up to 100 random posts per name, fixed seed."""
+    from feedlens.operators.sample import sample_per_group
+
+    named = _named(spark, base).select("line_id", "language", "post_id", "text")
+    return sample_per_group(named, "language", "line_id", k=100, seed=7)
+
+
+# Retweet graph and text models
+
+
+def retweet_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, pagerank over the retweet graph."""
+    from feedlens.operators.graph import pagerank, retweet_edges, retweet_nodes
+
+    posts = _posts(spark, base).select("user_id", "is_retweet", "retweeted_user_id")
+    ranks = pagerank(retweet_nodes(posts), retweet_edges(posts))
+    return ranks.select(F.col("node").alias("user_id"), "pagerank")
+
+
+def retweet_components(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, component_id (smallest user id of its component)."""
+    from feedlens.operators.graph import connected_components, retweet_edges, retweet_nodes
+
+    posts = _posts(spark, base).select("user_id", "is_retweet", "retweeted_user_id")
+    comps = connected_components(retweet_nodes(posts), retweet_edges(posts))
+    return comps.select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))
+
+
+def language_identification(spark: SparkSession, base: str) -> DataFrame:
+    """line_id, heldout, predicted_lang; writes the held-out accuracy report."""
+    from feedlens.operators.langid import heldout_accuracy, identify_languages
+
+    codes = K.usable_lookup(_names(spark, base)).select("code")
+    posts = _posts(spark, base).select("line_id", "post_id", "text", "lang")
+    predictions = identify_languages(posts, codes).persist()
+    heldout_accuracy(predictions, codes).coalesce(1).write.json(fresh_dir(spark, "langid-accuracy"))
+    return predictions.select("line_id", "heldout", "predicted_lang")
