@@ -30,11 +30,12 @@ def char_grams(text: Column) -> Column:
     """Character 1-, 2- and 3-grams of the text, word edges marked by spaces."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     n = F.length(padded)
-    grams = [
-        F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i, k=k: F.substring(padded, i, k))
-        for k in (1, 2, 3)
-    ]
-    return F.filter(F.concat(*grams), lambda g: F.trim(g) != "")
+
+    def grams_of(k: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(padded, i, k))
+
+    return F.filter(F.concat(grams_of(1), grams_of(2), grams_of(3)), lambda g: F.trim(g) != "")
 
 
 def with_grams(posts: DataFrame) -> DataFrame:
