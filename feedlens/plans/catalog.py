@@ -338,3 +338,98 @@ def language_identification(spark: SparkSession, base: str) -> DataFrame:
     predictions = identify_languages(posts, codes).persist()
     heldout_accuracy(predictions, codes).coalesce(1).write.json(fresh_dir(spark, "langid-accuracy"))
     return predictions.select("line_id", "heldout", "predicted_lang")
+
+
+# Live queue (Structured Streaming; each job runs until the queue is drained)
+
+
+def _live(spark: SparkSession, base: str):
+    from feedlens.streaming import live as S
+
+    return S, S.read_deliveries(spark, base, file_glob="live_lines.parquet")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_posts(spark: SparkSession, base: str) -> DataFrame:
+    """delivery_id and the post columns of every accepted delivery; rejects go to the quarantine."""
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-ingest")
+    _drain(S.run_ingest(stream, store))
+    posts, _ = S.read_ingested(spark, store)
+    return posts
+
+
+def stream_audit_counts(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-audit")
+    _drain(S.run_snapshot_job(S.audit_counts_stream(stream), store))
+    snap = S.latest(spark, f"{store}/result", "attempts BIGINT, valid BIGINT, failed BIGINT")
+    zero = spark.createDataFrame([(0, 0, 0)], "attempts BIGINT, valid BIGINT, failed BIGINT")
+    return snap.unionByName(zero).agg(*[F.max(c).alias(c) for c in ("attempts", "valid", "failed")])
+
+
+def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-rejects")
+    _drain(S.run_snapshot_job(S.reject_counts_stream(stream), store))
+    return S.latest(spark, f"{store}/result", "reject_reason STRING, n_lines BIGINT")
+
+
+def stream_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-languages")
+    _drain(S.run_snapshot_job(S.language_counts_stream(stream, _names(spark, base)), store))
+    return S.latest(spark, f"{store}/result", "language STRING, n_posts BIGINT")
+
+
+def stream_undetermined_ratio(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-ratio")
+    _drain(S.run_snapshot_job(S.undetermined_ratio_stream(stream, _names(spark, base)), store))
+    snap = S.latest(spark, f"{store}/result", "undetermined BIGINT, total BIGINT, ratio DOUBLE")
+    empty = spark.createDataFrame([(0, 0, None)], "undetermined BIGINT, total BIGINT, ratio DOUBLE")
+    return snap.unionByName(empty).orderBy(F.col("total").desc()).limit(1)
+
+
+def stream_hourly_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-hourly")
+    _drain(S.run_update_job(S.hourly_language_counts_stream(stream, _names(spark, base)), store))
+    return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
+
+
+def stream_watermarked_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-watermarked")
+    _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store))
+    return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
+
+
+def stream_dedupe_posts(spark: SparkSession, base: str) -> DataFrame:
+    """post_id, delivery_id, user_id, followers_count, timestamp_ms, lang: each post once."""
+    from feedlens.streaming.sinks import read_batches
+
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-dedupe")
+    _drain(S.run_dedupe(stream, store))
+    rows = read_batches(spark, f"{store}/result")
+    schema = "post_id BIGINT, delivery_id BIGINT, user_id BIGINT, followers_count BIGINT, timestamp_ms BIGINT, lang STRING"
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select("post_id", "delivery_id", "user_id", "followers_count", "timestamp_ms", "lang")
+
+
+def stream_user_profiles_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, user_name, followers_count, last_post_ms, n_posts, merged after every micro-batch."""
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-profiles")
+    _drain(S.run_update_job(S.profile_updates_stream(stream), store))
+    return S.read_updates(
+        spark, store, ["user_id"],
+        "user_id BIGINT, user_name STRING, followers_count BIGINT, last_post_ms BIGINT, n_posts BIGINT",
+    )
