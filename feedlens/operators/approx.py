@@ -1,7 +1,7 @@
 """Approximate answers in bounded memory: distinct-count sketches and sampled shares.
 
-Distinct counts use HyperLogLog sketches (``approx_count_distinct`` and
-``hll_sketch_agg``), merged map-side, so memory per group is fixed.
+Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``),
+built map-side and merged, so memory per group is fixed.
 Shares and heavy hitters are estimated from a uniform Bernoulli sample of
 the raw lines taken before parsing, sized for the required accuracy; a dump
 smaller than the sample is read whole, so small inputs get exact answers.
@@ -29,9 +29,14 @@ def sample_lines(lines: DataFrame, target_lines: int = SHARE_SAMPLE_LINES, seed:
     return (lines if fraction >= 1.0 else lines.sample(fraction=fraction, seed=seed)), fraction
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005, name: str = "est") -> DataFrame:
-    """One row: estimated distinct non-NULL values of ``column`` (0 on empty input)."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
+def approx_distinct(df: DataFrame, column: str, lg_k: int = 16, name: str = "est") -> DataFrame:
+    """One row: estimated distinct non-NULL values of ``column`` (0 on empty input).
+
+    A HyperLogLog sketch of 2^lg_k slots: about 1.04 / sqrt(2^lg_k) relative
+    error (0.4% at the default), a few tens of KB per task whatever the input.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    return df.agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name))
 
 
 def approx_distinct_by(df: DataFrame, key: str, column: str, lg_k: int = 12, name: str = "est") -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.variant import integer_or_null, is_scalar, scalar_text, struct_of
+from feedlens.functions.variant import integer_or_null, is_scalar, scalar_text
 
 POST_SCHEMA = (
     "post_id BIGINT, text STRING, user_id BIGINT, user_name STRING, followers_count BIGINT, "
@@ -47,8 +47,20 @@ REJECT_REASONS = [
     "invalid_lang",
 ]
 
-_ROOT_KEYS = ["id", "text", "user", "timestamp_ms", "retweeted_status", "lang"]
-_USER_KEYS = ["id", "name", "followers_count"]
+# Leaf values read straight from the parsed line by path. Reading a leaf
+# copies only that value; whole sub-objects (a user, a retweeted post) are
+# read only for the rare lines where a leaf is missing, to say why.
+_LEAVES = {
+    "_id": "$.id",
+    "_text": "$.text",
+    "_uid": "$.user.id",
+    "_uname": "$.user.name",
+    "_ufc": "$.user.followers_count",
+    "_ts": "$.timestamp_ms",
+    "_ruid": "$.retweeted_status.user.id",
+    "_runame": "$.retweeted_status.user.name",
+    "_lang": "$.lang",
+}
 
 
 def drop_empty_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -82,50 +94,58 @@ def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False
     parsed = source.select(
         *keep, F.col(value), F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_v")
     )
-    root = parsed.select(*keep, value, "_v", struct_of(F.col("_v"), _ROOT_KEYS).alias("_r"))
-    nested = root.select(
-        *keep, value, "_v", "_r",
-        struct_of(F.col("_r.user"), _USER_KEYS).alias("_u"),
-        struct_of(F.col("_r.retweeted_status"), ["user"]).alias("_rs"),
-    ).withColumn("_ru", struct_of(F.col("_rs.user"), ["id", "name"]))
-
-    r, u, rs, ru = F.col("_r"), F.col("_u"), F.col("_rs"), F.col("_ru")
-    retweet_present = r["retweeted_status"].isNotNull()
-    retweet_user_id_ok = F.is_variant_null(ru["id"]) | integer_or_null(ru["id"]).isNotNull()
+    leaves = parsed.select(
+        *keep, value, "_v",
+        *[F.try_variant_get(F.col("_v"), path, "variant").alias(name) for name, path in _LEAVES.items()],
+    )
+    v = F.col("_v")
+    x = {name: F.col(name) for name in _LEAVES}
+
+    def node(path: str) -> Column:
+        return F.try_variant_get(v, path, "variant")
+
+    def is_object(c: Column) -> Column:
+        return F.schema_of_variant(c).startswith("OBJECT")
+
+    # A present leaf proves every object on its path; only a missing leaf
+    # needs its parents read to tell "absent" from "not an object".
+    user, retweet, retweet_user = node("$.user"), node("$.retweeted_status"), node("$.retweeted_status.user")
+    retweet_id_ok = F.is_variant_null(x["_ruid"]) | integer_or_null(x["_ruid"]).isNotNull()
     reason = F.coalesce(
-        F.when(F.col("_v").isNull(), F.lit("malformed_json")),
-        F.when(r.isNull(), F.lit("not_object")),
-        _required_integer(r["id"], "id"),
-        _optional_scalar(r["text"], "text"),
-        F.when(r["user"].isNull(), F.lit("missing_user")).when(u.isNull(), F.lit("invalid_user")),
-        _required_integer(u["id"], "user_id"),
-        _optional_scalar(u["name"], "user_name"),
-        _required_integer(u["followers_count"], "followers_count"),
-        _required_integer(r["timestamp_ms"], "timestamp_ms"),
-        F.when(retweet_present & rs.isNull(), F.lit("invalid_retweet")),
-        F.when(retweet_present & rs["user"].isNull(), F.lit("missing_retweet_user")).when(
-            retweet_present & ru.isNull(), F.lit("invalid_retweet_user")
-        ),
-        F.when(retweet_present & ru["id"].isNull(), F.lit("missing_retweet_user_id")).when(
-            retweet_present & ~retweet_user_id_ok, F.lit("invalid_retweet_user_id")
-        ),
-        F.when(retweet_present, _optional_scalar(ru["name"], "retweet_user_name")),
-        _optional_scalar(r["lang"], "lang"),
+        F.when(v.isNull(), F.lit("malformed_json")),
+        F.when(x["_id"].isNull() & ~is_object(v), F.lit("not_object")),
+        _required_integer(x["_id"], "id"),
+        _optional_scalar(x["_text"], "text"),
+        F.when(x["_uid"].isNull(), F.when(user.isNull(), F.lit("missing_user"))
+               .when(~is_object(user), F.lit("invalid_user"))
+               .otherwise(F.lit("missing_user_id"))),
+        _required_integer(x["_uid"], "user_id"),
+        _optional_scalar(x["_uname"], "user_name"),
+        _required_integer(x["_ufc"], "followers_count"),
+        _required_integer(x["_ts"], "timestamp_ms"),
+        F.when(x["_ruid"].isNull() & retweet.isNotNull(),
+               F.when(~is_object(retweet), F.lit("invalid_retweet"))
+               .when(retweet_user.isNull(), F.lit("missing_retweet_user"))
+               .when(~is_object(retweet_user), F.lit("invalid_retweet_user"))
+               .otherwise(F.lit("missing_retweet_user_id"))),
+        F.when(x["_ruid"].isNotNull() & ~retweet_id_ok, F.lit("invalid_retweet_user_id")),
+        F.when(x["_ruid"].isNotNull(), _optional_scalar(x["_runame"], "retweet_user_name")),
+        _optional_scalar(x["_lang"], "lang"),
     )
     attempted = F.col(value) != ""
-    judged = nested.withColumn("reject_reason", F.when(attempted, reason))
+    judged = leaves.withColumn("reject_reason", F.when(attempted, reason))
     ok = attempted & F.col("reject_reason").isNull()
     post = {
-        "post_id": integer_or_null(r["id"]),
-        "text": scalar_text(r["text"]),
-        "user_id": integer_or_null(u["id"]),
-        "user_name": scalar_text(u["name"]),
-        "followers_count": integer_or_null(u["followers_count"]),
-        "is_retweet": retweet_present,
-        "retweeted_user_id": F.coalesce(integer_or_null(ru["id"]), F.lit(0).cast("bigint")),
-        "retweeted_user_name": scalar_text(ru["name"]),
-        "timestamp_ms": integer_or_null(r["timestamp_ms"]),
-        "lang": scalar_text(r["lang"]),
+        "post_id": integer_or_null(x["_id"]),
+        "text": scalar_text(x["_text"]),
+        "user_id": integer_or_null(x["_uid"]),
+        "user_name": scalar_text(x["_uname"]),
+        "followers_count": integer_or_null(x["_ufc"]),
+        "is_retweet": x["_ruid"].isNotNull(),
+        "retweeted_user_id": F.coalesce(integer_or_null(x["_ruid"]), F.lit(0).cast("bigint")),
+        "retweeted_user_name": scalar_text(x["_runame"]),
+        "timestamp_ms": integer_or_null(x["_ts"]),
+        "lang": scalar_text(x["_lang"]),
     }
     # The results leave through a generator as well: a later filter on any
     # post column then stays above it instead of being pushed down and

@@ -266,7 +266,7 @@ def approx_distinct_posts(spark: SparkSession, base: str) -> DataFrame:
     """est_posts: distinct accepted post ids, from a HyperLogLog sketch."""
     from feedlens.operators.approx import approx_distinct
 
-    return approx_distinct(_posts(spark, base), "post_id", 0.005, "est_posts")
+    return approx_distinct(_posts(spark, base), "post_id", 16, "est_posts")
 
 
 def approx_distinct_users_per_language(spark: SparkSession, base: str) -> DataFrame:
