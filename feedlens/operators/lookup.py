@@ -122,3 +122,39 @@ def code_lookup_join(code_counts: DataFrame, names: DataFrame, label: str = UNDE
         "lang", "row_no", F.coalesce(F.col("_language"), F.lit(label)).alias("language"), "n_posts"
     )
 
+
+
+# Reference SQL (DuckDB dialect) over a table named language_names, used to
+# check the functions above.
+
+USABLE_LOOKUP_SQL = """
+SELECT row_no, code, language
+FROM language_names
+WHERE code IS NOT NULL AND code <> '' AND language IS NOT NULL AND language <> ''
+"""
+
+LOOKUP_PROBLEMS_SQL = """
+SELECT row_no,
+       CASE WHEN code IS NULL OR code = '' THEN 'missing_code' ELSE 'missing_language' END AS reason
+FROM language_names
+WHERE code IS NULL OR code = '' OR language IS NULL OR language = ''
+"""
+
+DEDUPE_LOOKUP_SQL = """
+SELECT code, arg_max(language, row_no) AS language, max(row_no) AS row_no
+FROM language_names
+WHERE code IS NOT NULL AND code <> '' AND language IS NOT NULL AND language <> ''
+GROUP BY code
+"""
+
+LOOKUP_CONFLICTS_SQL = """
+WITH usable AS (
+  SELECT code, language FROM language_names
+  WHERE code IS NOT NULL AND code <> '' AND language IS NOT NULL AND language <> ''
+)
+SELECT 'repeated_code' AS kind, code AS value, count(*) AS n_rows, list_sort(list(DISTINCT language)) AS members
+FROM usable GROUP BY code HAVING count(*) >= 2
+UNION ALL
+SELECT 'shared_name' AS kind, language AS value, count(*) AS n_rows, list_sort(list(DISTINCT code)) AS members
+FROM usable GROUP BY language HAVING count(DISTINCT code) >= 2
+"""

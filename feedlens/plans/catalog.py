@@ -194,6 +194,26 @@ def fanout_inflation(spark: SparkSession, base: str) -> DataFrame:
     return L.fanout_inflation(L.language_counts(posts, names), L.fanout_language_counts(posts, names))
 
 
+# Reference SQL (DuckDB dialect) for documents_top_languages, over tables
+# named documents and language_names.
+DOCUMENTS_TOP_LANGUAGES_SQL = """
+WITH names AS (
+  SELECT code, arg_max(language, row_no) AS language
+  FROM language_names
+  WHERE code IS NOT NULL AND code <> '' AND language IS NOT NULL AND language <> ''
+  GROUP BY code
+), counts AS (
+  SELECT coalesce(n.language, 'Undetermined') AS language, count(*) AS n_docs
+  FROM documents d LEFT JOIN names n ON d.lang = n.code
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY n_docs DESC, language) AS INTEGER) AS rank, language, n_docs
+FROM counts
+ORDER BY n_docs DESC, language
+LIMIT 10
+"""
+
+
 def documents_top_languages(spark: SparkSession, base: str) -> DataFrame:
     """rank, language, n_docs: the ten most used names among documents."""
     docs = T.documents(spark, base).select("lang")
