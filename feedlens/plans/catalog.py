@@ -153,6 +153,14 @@ def language_report_broadcast(spark: SparkSession, base: str) -> DataFrame:
     return R.language_report_broadcast(lines, _names(spark, base), fresh_dir(spark, "report-broadcast"))
 
 
+def language_report_bundled(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_posts through the lookup bundled with feedlens; also writes the reports."""
+    from feedlens.sources.bundled import default_lookup
+
+    lines = T.feed_lines(spark, base)
+    return R.language_report_broadcast(lines, default_lookup(spark), fresh_dir(spark, "report-bundled"))
+
+
 def language_report_join(spark: SparkSession, base: str) -> DataFrame:
     """language, n_posts with repeated codes fanned out; also writes map/, joined/, rankings, ratio."""
     lines = T.feed_lines(spark, base)

@@ -235,3 +235,14 @@ def test_dedupe_and_accounts(spark, scale):
     top = sorted(rt_n.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = sorted((r["rank"], r["retweeted_user_id"], r["n_retweets"], r["n_retweeters"]) for r in rows(C.most_retweeted_users(spark, base)))
     assert got == [(i + 1, u, n, len(rt_users[u])) for i, (u, n) in enumerate(top)]
+
+
+def test_bundled_lookup_report(spark):
+    from feedlens.sources.bundled import bundled_pairs
+
+    m = model("sf0.01")
+    names = dict(bundled_pairs())
+    expected = Counter(names.get(p["lang"], UND) if p["lang"] is not None else UND for p in m.posts)
+    got = {r["language"]: r["n_posts"] for r in rows(C.language_report_bundled(spark, data_dir("sf0.01")))}
+    assert got == dict(expected)
+    assert len(names) == 184 and names["es"] == "Spanish; Castilian"
