@@ -134,28 +134,36 @@ def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False
     )
     attempted = F.col(value) != ""
     judged = leaves.withColumn("reject_reason", F.when(attempted, reason))
-    ok = attempted & F.col("reject_reason").isNull()
+    # The verdict and the leaves leave through a generator: a later filter
+    # on any result column stays above it instead of being pushed down and
+    # copying the whole validation chain into its condition. Post columns
+    # are derived above the generator, so a query computes only those it uses.
+    carried = F.struct(
+        F.col("reject_reason"),
+        attempted.alias("_attempted"),
+        *[F.col(name) for name in _LEAVES],
+    )
+    out = judged.select(*keep, value, F.inline(F.array(carried)))
+    ok = F.col("_attempted") & F.col("reject_reason").isNull()
+    leaf = {name: F.col(name) for name in _LEAVES}
     post = {
-        "post_id": integer_or_null(x["_id"]),
-        "text": scalar_text(x["_text"]),
-        "user_id": integer_or_null(x["_uid"]),
-        "user_name": scalar_text(x["_uname"]),
-        "followers_count": integer_or_null(x["_ufc"]),
-        "is_retweet": x["_ruid"].isNotNull(),
-        "retweeted_user_id": F.coalesce(integer_or_null(x["_ruid"]), F.lit(0).cast("bigint")),
-        "retweeted_user_name": scalar_text(x["_runame"]),
-        "timestamp_ms": integer_or_null(x["_ts"]),
-        "lang": scalar_text(x["_lang"]),
+        "post_id": integer_or_null(leaf["_id"]),
+        "text": scalar_text(leaf["_text"]),
+        "user_id": integer_or_null(leaf["_uid"]),
+        "user_name": scalar_text(leaf["_uname"]),
+        "followers_count": integer_or_null(leaf["_ufc"]),
+        "is_retweet": leaf["_ruid"].isNotNull(),
+        "retweeted_user_id": F.coalesce(integer_or_null(leaf["_ruid"]), F.lit(0).cast("bigint")),
+        "retweeted_user_name": scalar_text(leaf["_runame"]),
+        "timestamp_ms": integer_or_null(leaf["_ts"]),
+        "lang": scalar_text(leaf["_lang"]),
     }
-    # The results leave through a generator as well: a later filter on any
-    # post column then stays above it instead of being pushed down and
-    # copying the whole validation chain into its condition.
-    result = F.struct(
+    return out.select(
+        *keep, value,
         *[F.when(ok, expr).alias(name) for name, expr in post.items()],
-        F.col("reject_reason"),
-        *([attempted.alias("attempted")] if keep_empty else []),
+        "reject_reason",
+        *([F.col("_attempted").alias("attempted")] if keep_empty else []),
     )
-    return judged.select(*keep, value, F.inline(F.array(result)))
 
 
 def accepted_posts(parsed: DataFrame) -> DataFrame:
