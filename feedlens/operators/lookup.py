@@ -96,13 +96,13 @@ def attach_names(
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in posts.columns]), F.lit(JOIN_SALT_BUCKETS))
         salted_posts = posts.withColumn("_salt", salt.cast("int"))
         salted_names = names.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT_BUCKETS - 1)))
+            "_name_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT_BUCKETS - 1)))
         )
         joined = salted_posts.join(
             salted_names,
-            (F.col(code_column) == F.col("_code")) & (F.col("_salt") == salted_names["_salt"]),
+            (F.col(code_column) == F.col("_code")) & (F.col("_salt") == F.col("_name_salt")),
             "left",
-        ).drop("_salt")
+        ).drop("_salt", "_name_salt")
     return joined.withColumn("language", F.coalesce(F.col("_language"), F.lit(label))).drop(
         "_code", "_language"
     )

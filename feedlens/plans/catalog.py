@@ -264,11 +264,9 @@ def distinct_post_language_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_user_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the dump into an account table file by file; returns the table."""
+    """Merge the dump's files into a persistent account table; returns the table."""
     store = fresh_dir(spark, "user-profiles")
-    lines = T.feed_lines(spark, base)
-    while I.upsert_profiles(spark, lines, store, max_files=None):
-        pass
+    I.upsert_profiles(spark, T.feed_lines(spark, base), store)
     return I.read_profiles(spark, store)
 
 

@@ -246,3 +246,16 @@ def test_bundled_lookup_report(spark):
     got = {r["language"]: r["n_posts"] for r in rows(C.language_report_bundled(spark, data_dir("sf0.01")))}
     assert got == dict(expected)
     assert len(names) == 184 and names["es"] == "Spanish; Castilian"
+
+
+def test_salted_join_matches_broadcast_join(spark):
+    from feedlens.operators.lookup import attach_names, dedupe_lookup
+    from feedlens.operators.parse import accepted_posts, parse_lines
+    from feedlens.sources import tables as T
+
+    base = data_dir("odd")
+    posts = accepted_posts(parse_lines(T.feed_lines(spark, base))).select("line_id", "lang")
+    lookup = dedupe_lookup(T.language_names(spark, base))
+    small = attach_names(posts, lookup)
+    salted = attach_names(posts, lookup, max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, salted.collect()))
