@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.lookup import fits_broadcast
+
 LOOKUP_COLUMNS = ["iso639_2", "code", "language", "name_fr", "name_de"]
+# One row per file split: a million splits (about 128 TB of text) is a few tens of MB.
+SPLITS_BROADCAST_MAX = 1_000_000
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
     """Add ``source_file`` and a 1-based ``line_no`` in file order to a text read.
 
-    Each file split is read by one task in order, so a line's number is the
-    count of lines in earlier splits of its file plus its rank within its own
-    split. Both steps stay bounded: ranking works within one split, and the
-    prefix sum runs over the (small) table of split sizes.
+    One task reads each file split in order, so within a split a row's
+    ``monotonically_increasing_id`` grows by one per line. A line's number is
+    the lines in earlier splits of its file plus its distance from its
+    split's first id. Only a small table with one row per split is
+    aggregated and joined back; the lines themselves are never shuffled.
     """
     rows = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -22,17 +27,21 @@ def number_lines(raw: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_mono"),
         "value",
     )
-    in_split = Window.partitionBy("source_file", "_block").orderBy("_mono")
-    ranked = rows.withColumn("_rank", F.row_number().over(in_split))
-    splits = ranked.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = rows.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
+    )
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = splits.select(
-        "source_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        "source_file", "_block", "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    return ranked.join(offsets, ["source_file", "_block"]).select(
-        "source_file", (F.col("_offset") + F.col("_rank")).cast("bigint").alias("line_no"), "value"
+    small = F.broadcast(offsets) if fits_broadcast(offsets, SPLITS_BROADCAST_MAX) else offsets
+    return rows.join(small, ["source_file", "_block"]).select(
+        "source_file",
+        (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "value",
     )
 
 
