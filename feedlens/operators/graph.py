@@ -70,16 +70,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         # Rank held by nodes without out-edges is spread evenly, so every
         # node gets the same constant on top of what its in-edges bring.
         constant = F.lit((1.0 - damping * sending) / n)
+        # The previous rank rides along, so measuring the change needs no join.
         new = (
-            flagged.join(sent, "node", "left")
-            .select("node", "has_out", (F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + constant).alias("rank"))
+            ranks.select("node", "has_out", F.col("rank").alias("_old"))
+            .join(sent, "node", "left")
+            .select(
+                "node", "has_out", "_old",
+                (F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + constant).alias("rank"),
+            )
             .checkpoint(eager=True)
         )
-        stats = new.join(ranks.select("node", F.col("rank").alias("_old")), "node").agg(
+        stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
             F.sum(F.when(F.col("has_out"), F.col("rank"))).alias("sending"),
         ).first()
-        ranks = new
+        ranks = new.drop("_old")
         sending = stats["sending"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
             break
