@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens import UNDETERMINED
-from feedlens.operators.dedupe import first_per_post
 from feedlens.operators.languages import HOUR_MS, floor_to
 from feedlens.operators.lookup import attach_names, dedupe_lookup
 from feedlens.operators.parse import POST_COLUMNS, parse_lines
@@ -177,25 +176,42 @@ def read_ingested(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame
     return posts, quarantine
 
 
+DEDUPE_COLUMNS = ["delivery_id", "user_id", "followers_count", "timestamp_ms", "lang"]
+
+
+def first_deliveries_stream(deliveries: DataFrame) -> DataFrame:
+    """Per post_id: its first accepted delivery in arrival order, kept in the state store.
+
+    ``_since`` and ``_seen`` are the timestamps of the first and the latest
+    micro-batch that held the post (Spark fixes ``current_timestamp`` per
+    batch and replays a batch with the same value), so a post is new in a
+    batch exactly when the two are equal.
+    """
+    posts = judged(deliveries).filter(F.col("reject_reason").isNull()).withColumn(
+        "_batch_time", F.current_timestamp()
+    )
+    first = F.min_by(F.struct(*DEDUPE_COLUMNS), F.struct(*ARRIVAL))
+    return posts.groupBy("post_id").agg(
+        first.alias("_first"), F.min("_batch_time").alias("_since"), F.max("_batch_time").alias("_seen")
+    )
+
+
 def run_dedupe(deliveries: DataFrame, store: str, once: bool = True) -> StreamingQuery:
     """Emit each post_id once, from its first accepted delivery in arrival order.
 
-    Each micro-batch keeps the first delivery per post within the batch (an
-    aggregate, so copies reduce map-side), drops posts already emitted by
-    earlier batches, and appends the rest.
+    Which posts were seen before lives in the state store, keyed by post_id,
+    so a batch costs in proportion to its own rows; later copies, however
+    late, only update that state and emit nothing.
     """
     out = f"{store}/result"
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        posts = judged(batch).filter(F.col("reject_reason").isNull())
-        cols = ["delivery_id", "user_id", "followers_count", "timestamp_ms", "lang"]
-        firsts = first_per_post(posts, order=ARRIVAL, columns=cols, count_name=None)
-        earlier = read_batches(batch.sparkSession, out)
-        if earlier is not None:
-            firsts = firsts.join(earlier.filter(F.col("batch_id") < batch_id).select("post_id"), "post_id", "left_anti")
-        write_batch_once(firsts, out, batch_id)
+    def emit(updates: DataFrame, batch_id: int) -> None:
+        new = updates.filter(F.col("_since") == F.col("_seen")).select(
+            "post_id", *[F.col(f"_first.{c}").alias(c) for c in DEDUPE_COLUMNS]
+        )
+        write_batch_once(new, out, batch_id)
 
-    return _run(deliveries, f"{store}/checkpoint", emit, "append", once)
+    return _run(first_deliveries_stream(deliveries), f"{store}/checkpoint", emit, "update", once)
 
 
 def profile_updates_stream(deliveries: DataFrame) -> DataFrame:
