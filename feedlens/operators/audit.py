@@ -82,3 +82,55 @@ def file_audit(parsed_with_empty: DataFrame) -> DataFrame:
         F.count_if(failed).alias("failed"),
         F.max("line_no").alias("max_line_no"),
     )
+
+
+def file_line_gaps(lines: DataFrame) -> DataFrame:
+    """Per source_file: rows, distinct line numbers, the largest, and how many are missing or repeated.
+
+    A whole file numbered from 1 has ``missing_lines`` = ``repeated_lines`` =
+    0; a truncated or re-sent file shows up here before it skews any count.
+    """
+    per_file = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("line_no").alias("distinct_lines"),
+        F.max("line_no").alias("max_line_no"),
+    )
+    return per_file.select(
+        "source_file", "rows", "distinct_lines", "max_line_no",
+        (F.col("max_line_no") - F.col("distinct_lines")).alias("missing_lines"),
+        (F.col("rows") - F.col("distinct_lines")).alias("repeated_lines"),
+    )
+
+
+# Dump files are named after their arrival hour: .../YYYY-MM-DD/HH.jsonl
+ARRIVAL_HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2})/(\d{2})\.jsonl$"
+
+
+def arrival_hour_ms(source_file: str = "source_file"):
+    """Epoch milliseconds of the hour a dump file is named after (NULL if the name does not say)."""
+    day = F.regexp_extract(F.col(source_file), ARRIVAL_HOUR_PATTERN, 1)
+    hour = F.regexp_extract(F.col(source_file), ARRIVAL_HOUR_PATTERN, 2)
+    days = F.unix_date(F.to_date(F.when(day != "", day), "yyyy-MM-dd")).cast("bigint")
+    return F.when(day != "", days * 86_400_000 + hour.cast("bigint") * 3_600_000)
+
+
+def late_arrivals(posts: DataFrame) -> DataFrame:
+    """Per arrival hour: posts, posts that arrived an hour or more after their hour of posting, and the worst lag.
+
+    The lag of a post is its file's arrival hour minus the hour of its
+    ``timestamp_ms``; the largest lags say how long a streaming watermark
+    must wait to count almost everything.
+    """
+    arrived = arrival_hour_ms()
+    posted = F.col("timestamp_ms") - F.pmod(F.col("timestamp_ms"), F.lit(3_600_000))
+    lag_hours = ((arrived - posted) / F.lit(3_600_000)).cast("bigint")
+    return (
+        posts.select(arrived.alias("arrival_hour_ms"), lag_hours.alias("_lag"))
+        .filter(F.col("arrival_hour_ms").isNotNull())
+        .groupBy("arrival_hour_ms")
+        .agg(
+            F.count(F.lit(1)).alias("n_posts"),
+            F.count_if(F.col("_lag") >= 1).alias("n_late"),
+            F.max("_lag").alias("max_lag_hours"),
+        )
+    )

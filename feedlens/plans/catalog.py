@@ -97,6 +97,16 @@ def file_audit(spark: SparkSession, base: str) -> DataFrame:
     return A.file_audit(parse_lines(T.feed_lines(spark, base), keep_empty=True))
 
 
+def file_line_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per dump file: rows, distinct_lines, max_line_no, missing_lines, repeated_lines."""
+    return A.file_line_gaps(T.feed_lines(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Per arrival hour: arrival_hour_ms, n_posts, n_late (an hour or more behind), max_lag_hours."""
+    return A.late_arrivals(_posts(spark, base).select("source_file", "timestamp_ms"))
+
+
 # Lookup
 
 

@@ -259,3 +259,35 @@ def test_salted_join_matches_broadcast_join(spark):
     small = attach_names(posts, lookup)
     salted = attach_names(posts, lookup, max_broadcast_rows=0)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, salted.collect()))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_file_line_gaps_and_late_arrivals(spark, scale):
+    import datetime as dt
+    import re
+
+    m = model(scale)
+    per_file = defaultdict(list)
+    for r in m.lines.itertuples(index=False):
+        per_file[r.source_file].append(r.line_no)
+    expected = {
+        f: (len(ns), len(set(ns)), max(ns), max(ns) - len(set(ns)), len(ns) - len(set(ns))) for f, ns in per_file.items()
+    }
+    got = {r["source_file"]: (r["rows"], r["distinct_lines"], r["max_line_no"], r["missing_lines"], r["repeated_lines"])
+           for r in rows(C.file_line_gaps(spark, data_dir(scale)))}
+    assert got == expected
+
+    late = defaultdict(lambda: [0, 0, None])
+    for p in m.posts:
+        found = re.search(r"(\d{4}-\d{2}-\d{2})/(\d{2})\.jsonl$", p["source_file"])
+        if not found:
+            continue
+        day = dt.date.fromisoformat(found.group(1))
+        arrived = (day - dt.date(1970, 1, 1)).days * 86_400_000 + int(found.group(2)) * 3_600_000
+        lag = int((arrived - (p["timestamp_ms"] - p["timestamp_ms"] % 3_600_000)) / 3_600_000)
+        e = late[arrived]
+        e[0] += 1
+        e[1] += lag >= 1
+        e[2] = lag if e[2] is None else max(e[2], lag)
+    got = {r["arrival_hour_ms"]: [r["n_posts"], r["n_late"], r["max_lag_hours"]] for r in rows(C.late_arrivals(spark, data_dir(scale)))}
+    assert got == dict(late)
