@@ -15,6 +15,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.lookup import small_side
+
 NUM_FEATURES = 1 << 16
 
 
@@ -74,7 +76,7 @@ def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every:
         "heldout", F.pmod(F.col("post_id"), F.lit(heldout_every)) == 0
     )
     codes = usable_codes.select(F.col("code").alias("lang")).distinct()
-    labelled = candidates.join(F.broadcast(codes), "lang", "left_semi")
+    labelled = candidates.join(small_side(codes), "lang", "left_semi")
     model = train(labelled.filter(~F.col("heldout")))
     return predict(model, candidates).select("line_id", "heldout", "lang", "predicted_lang")
 
@@ -82,7 +84,7 @@ def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every:
 def heldout_accuracy(predictions: DataFrame, usable_codes: DataFrame) -> DataFrame:
     """One row: labelled held-out rows, how many were right, and the accuracy."""
     codes = usable_codes.select(F.col("code").alias("lang")).distinct()
-    held = predictions.filter("heldout").join(F.broadcast(codes), "lang", "left_semi")
+    held = predictions.filter("heldout").join(small_side(codes), "lang", "left_semi")
     return held.agg(
         F.count(F.lit(1)).alias("n_heldout"),
         F.count_if(F.col("predicted_lang") == F.col("lang")).alias("n_correct"),

@@ -75,6 +75,11 @@ def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> boo
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows it is small, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def attach_names(
     posts: DataFrame,
     lookup: DataFrame,

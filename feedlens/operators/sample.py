@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.lookup import fits_broadcast
+from feedlens.operators.lookup import small_side
 
 _SPAN = float(1 << 53)
 
@@ -36,8 +36,7 @@ def sample_per_group(df: DataFrame, group: str, id_column: str, k: int = 100, se
         )
         # One row per group: broadcast when the group table is small, so the
         # large side is never shuffled; otherwise a plain join.
-        small = cuts if not fits_broadcast(cuts) else F.broadcast(cuts)
-        kept = keyed.join(small, group).filter(F.col("_p") < F.col("_cut"))
+        kept = keyed.join(small_side(cuts), group).filter(F.col("_p") < F.col("_cut"))
         passed = kept.groupBy(group).agg(F.count(F.lit(1)).alias("_kept"))
         short = sizes.join(passed, group, "left").filter(
             F.coalesce(F.col("_kept"), F.lit(0)) < F.least(F.col("_n"), F.lit(k))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.lookup import fits_broadcast
+from feedlens.operators.lookup import small_side
 
 LOOKUP_COLUMNS = ["iso639_2", "code", "language", "name_fr", "name_de"]
 # One row per file split: a million splits (about 128 TB of text) is a few tens of MB.
@@ -37,8 +37,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "source_file", "_block", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    small = F.broadcast(offsets) if fits_broadcast(offsets, SPLITS_BROADCAST_MAX) else offsets
-    return rows.join(small, ["source_file", "_block"]).select(
+    return rows.join(small_side(offsets, SPLITS_BROADCAST_MAX), ["source_file", "_block"]).select(
         "source_file",
         (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
