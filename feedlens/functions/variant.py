@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def struct_of(value: Column, fields: list[str]) -> Column:
-    """Read a JSON object's keys as a struct of variants.
-
-    NULL when ``value`` is SQL NULL, JSON null or not an object; inside the
-    struct an absent key is SQL NULL and a JSON null is a variant null.
-    """
-    spec = ", ".join(f"`{name}` variant" for name in fields)
-    return F.try_variant_get(value, "$", f"struct<{spec}>")
-
-
 def type_name(value: Column) -> Column:
     """``schema_of_variant``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(value)

@@ -1,6 +1,6 @@
 import pytest
 
-from feedlens.operators.parse import POST_COLUMNS, parse_lines
+from feedlens.operators.parse import POST_COLUMNS, REJECT_REASONS, parse_lines
 from tests import brute
 from tests.conftest import data_dir
 
@@ -56,6 +56,11 @@ CASES = [
 ]
 
 
+def test_cases_cover_every_reason():
+    assert {reason for _, reason in CASES if reason} == set(REJECT_REASONS)
+    assert len(REJECT_REASONS) == 21
+
+
 def _parse(spark, values):
     df = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
     return {r["line_id"]: r.asDict() for r in parse_lines(df).collect()}
