@@ -150,10 +150,12 @@ def code_lookup_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_counts(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_posts: accepted posts per name through the deduplicated lookup."""
     return L.language_counts(_posts(spark, base), _names(spark, base))
 
 
 def fanout_counts(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_posts: per-code counts summed over every usable lookup row (repeats fan out)."""
     return L.fanout_language_counts(_posts(spark, base), _names(spark, base))
 
 
@@ -188,10 +190,12 @@ def bottom_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_languages_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """rank, language, n_posts: the ten largest fan-out sums."""
     return ranked(fanout_counts(spark, base), 10, "n_posts", "language", largest=True)
 
 
 def bottom_languages_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """rank, language, n_posts: the ten smallest fan-out sums."""
     return ranked(fanout_counts(spark, base), 10, "n_posts", "language", largest=False)
 
 
@@ -244,18 +248,22 @@ def documents_top_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    """day, language, n_posts: posts per UTC day of posting and name, to follow languages over time."""
     return L.daily_language_counts(_named(spark, base))
 
 
 def hourly_undetermined_share(spark: SparkSession, base: str) -> DataFrame:
+    """hour_ms, total, undetermined, ratio: per UTC hour of posting, the share no lookup row names."""
     return L.hourly_undetermined_share(_named(spark, base))
 
 
 def distinct_users_per_language(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_users, n_posts: different accounts and posts per name."""
     return L.distinct_users_per_language(_named(spark, base))
 
 
 def retweet_share_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_posts, n_retweets, share: how much of each language is retweets."""
     return L.retweet_share_by_language(_named(spark, base))
 
 
@@ -286,10 +294,12 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_users_by_posts(spark: SparkSession, base: str) -> DataFrame:
+    """rank, user_id, n_posts, share: the ten heaviest posters, which expose skew."""
     return _top_users(_posts(spark, base), 10)
 
 
 def most_retweeted_users(spark: SparkSession, base: str) -> DataFrame:
+    """rank, retweeted_user_id, n_retweets, n_retweeters: the ten most retweeted accounts."""
     return _most_retweeted(_posts(spark, base), 10)
 
 
@@ -401,6 +411,7 @@ def stream_ingest_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_audit_counts(spark: SparkSession, base: str) -> DataFrame:
+    """attempts, valid, failed over every delivery of the live queue, updated per micro-batch."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-audit")
     _drain(S.run_snapshot_job(S.audit_counts_stream(stream), store))
@@ -410,6 +421,7 @@ def stream_audit_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """reject_reason, n_lines: running rejects per reason, to alert on a changing feed format."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-rejects")
     _drain(S.run_snapshot_job(S.reject_counts_stream(stream), store))
@@ -417,6 +429,7 @@ def stream_reject_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    """language, n_posts: running posts per name, the complete counts refreshed per micro-batch."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-languages")
     _drain(S.run_snapshot_job(S.language_counts_stream(stream, _names(spark, base)), store))
@@ -424,6 +437,7 @@ def stream_language_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_undetermined_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """undetermined, total, ratio: the running share of live posts no lookup row names."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-ratio")
     _drain(S.run_snapshot_job(S.undetermined_ratio_stream(stream, _names(spark, base)), store))
@@ -433,6 +447,7 @@ def stream_undetermined_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_hourly_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    """hour_ms, language, n_posts: live posts per event-time hour and name, late ones included."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-hourly")
     _drain(S.run_update_job(S.hourly_language_counts_stream(stream, _names(spark, base)), store))
@@ -440,6 +455,7 @@ def stream_hourly_language_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_watermarked_language_counts(spark: SparkSession, base: str) -> DataFrame:
+    """hour_ms, language, n_posts: hourly counts whose state is dropped two hours behind the stream."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-watermarked")
     _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store))
