@@ -48,13 +48,17 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read dump files as raw lines, inferring no schema.
 
     ``paths`` is a file, folder, glob or list of them (a comma-joined string
-    is not split). Returns the columns of the ``feed_lines`` table: a
+    is not split); folders are read with every file below them. Returns the columns of the ``feed_lines`` table: a
     ``line_id`` hashed from the file and line number, ``source_file``,
-    1-based ``line_no`` and the line ``value`` without its line break.
+    1-based ``line_no`` and the line ``value`` without its ``\n``.
     """
     if isinstance(paths, str):
         paths = [paths]
-    numbered = number_lines(spark.read.text(paths))
+    # Dumps are usually nested by collector and day; read every file below the
+    # given folders. Lines end at "\n" only, so a carriage return stays part of
+    # its line, as received.
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    numbered = number_lines(reader.text(paths))
     return numbered.select(
         F.xxhash64("source_file", "line_no").alias("line_id"), "source_file", "line_no", "value"
     )

@@ -136,3 +136,27 @@ def test_upsert_profiles_rerun_leaves_table_unchanged(spark, scratch):
     assert sorted(I.read_profiles(spark, store).collect()) == sorted(snapshot)
     posts = parse_lines(lines).filter(F.col("reject_reason").isNull())
     assert first.count() == posts.select("user_id").distinct().count()
+
+
+def test_reports_from_text_dumps_match_the_table(spark, scratch):
+    """Round trip: write the feed table out as dump files, read them back as raw lines."""
+    import pandas as pd
+
+    base = data_dir("sf0.01")
+    table = pd.read_parquet(base + "/feed_lines.parquet").sort_values(["source_file", "line_no"])
+    for name, group in table.groupby("source_file"):
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(v + "\n" for v in group["value"]))
+    lines = read_dump_lines(spark, os.path.join(scratch, "dumps"))
+    back = {(os.path.relpath(r["source_file"].replace("file:", ""), scratch), r["line_no"]): r["value"] for r in lines.collect()}
+    assert back == {(name, n): v for name, n, v in zip(table["source_file"], table["line_no"], table["value"])}
+
+    names = T.language_names(spark, base)
+    from_text = {r["language"]: r["n_posts"] for r in R.language_report_broadcast(lines, names).collect()}
+    from_table = {r["language"]: r["n_posts"] for r in R.language_report_broadcast(T.feed_lines(spark, base), names).collect()}
+    assert from_text == from_table
+    audit_text = sorted(tuple(r) for r in R.ingest_audit(lines).collect())
+    audit_table = sorted(tuple(r) for r in R.ingest_audit(T.feed_lines(spark, base)).collect())
+    assert audit_text[:4] == audit_table[:4]
