@@ -2,10 +2,9 @@
 
 Nodes are every account that posted an accepted post and every known
 retweeted account; an edge u -> v counts u's accepted retweets of v.
-Both algorithms iterate joins and aggregations on DataFrames. Edges are
-hash-partitioned once by source and saved; every round's result is saved
-with a reliable checkpoint, so plans stay one round deep and a lost
-executor costs at most one round.
+Both algorithms iterate joins and aggregations on DataFrames. PageRank's edges are hash-partitioned once by retweeter and saved;
+every round's result is saved with a reliable checkpoint, so plans stay one
+round deep and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -96,15 +95,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     Minimum-label propagation over undirected edges: each round a node takes
     the smallest label among itself and its neighbours, until no label
-    changes. Rounds grow with the graph's diameter.
+    changes. Rounds grow with the graph's diameter, which stays small in
+    retweet graphs (a few popular accounts link most others).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    # Not pre-partitioned: a popular account is the source of one reversed
+    # edge per retweeter, and leaving an exchange on each round's join lets
+    # adaptive execution split such a hot key over several tasks.
     undirected = (
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .distinct()
-        .repartition("src")
         .checkpoint(eager=True)
     )
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
