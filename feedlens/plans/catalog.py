@@ -450,7 +450,7 @@ def stream_hourly_language_counts(spark: SparkSession, base: str) -> DataFrame:
     """hour_ms, language, n_posts: live posts per event-time hour and name, late ones included."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-hourly")
-    _drain(S.run_update_job(S.hourly_language_counts_stream(stream, _names(spark, base)), store))
+    _drain(S.run_update_job(S.hourly_language_counts_stream(stream, _names(spark, base)), store, keys=["hour_ms", "language"]))
     return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
 
 
@@ -458,7 +458,7 @@ def stream_watermarked_language_counts(spark: SparkSession, base: str) -> DataFr
     """hour_ms, language, n_posts: hourly counts whose state is dropped two hours behind the stream."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-watermarked")
-    _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store))
+    _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store, keys=["hour_ms", "language"]))
     return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
 
 
@@ -480,7 +480,7 @@ def stream_user_profiles_upsert(spark: SparkSession, base: str) -> DataFrame:
     """user_id, user_name, followers_count, last_post_ms, n_posts, merged after every micro-batch."""
     S, stream = _live(spark, base)
     store = fresh_dir(spark, "stream-profiles")
-    _drain(S.run_update_job(S.profile_updates_stream(stream), store))
+    _drain(S.run_update_job(S.profile_updates_stream(stream), store, keys=["user_id"]))
     return S.read_updates(
         spark, store, ["user_id"],
         "user_id BIGINT, user_name STRING, followers_count BIGINT, last_post_ms BIGINT, n_posts BIGINT",

@@ -125,19 +125,46 @@ def run_snapshot_job(stream: DataFrame, store: str, once: bool = True) -> Stream
     return _snapshots(stream, f"{store}/result", f"{store}/checkpoint", once)
 
 
-def run_update_job(stream: DataFrame, store: str, once: bool = True) -> StreamingQuery:
-    """Run an update-mode aggregate, recording each micro-batch's changed rows."""
-    return _run(stream, f"{store}/checkpoint", lambda df, bid: write_batch_once(df, f"{store}/result", bid), "update", once)
+def run_update_job(stream: DataFrame, store: str, once: bool = True, keys: list[str] | None = None,
+                   snapshot_every: int = 20) -> StreamingQuery:
+    """Run an update-mode aggregate, recording each micro-batch's changed rows.
+
+    With ``keys``, every ``snapshot_every`` batches the sink also records the
+    whole current table, so readers need only the newest snapshot and the
+    batches after it, however long the stream has run.
+    """
+    result = f"{store}/result"
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch_once(df, result, batch_id)
+        if keys and batch_id % snapshot_every == snapshot_every - 1:
+            table = _current_rows(df.sparkSession, store, keys)
+            if table is not None:
+                write_batch_once(table, f"{store}/snapshots", batch_id)
+
+    return _run(stream, f"{store}/checkpoint", sink, "update", once)
+
+
+def _current_rows(spark: SparkSession, store: str, keys: list[str]) -> DataFrame | None:
+    log = read_batches(spark, f"{store}/result")
+    if log is None:
+        return None
+    snapshots = read_batches(spark, f"{store}/snapshots")
+    if snapshots is not None:
+        last = snapshots.agg(F.max("batch_id")).first()[0]
+        base = snapshots.filter(F.col("batch_id") == last)
+        log = base.unionByName(log.filter(F.col("batch_id") > last))
+    value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest_row = F.max_by(F.struct(*value_cols), "batch_id")
+    return log.groupBy(*keys).agg(latest_row.alias("_v")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols]
+    )
 
 
 def read_updates(spark: SparkSession, store: str, keys: list[str], schema: str) -> DataFrame:
     """The current table of an update-mode job: each key's row from its latest batch."""
-    rows = read_batches(spark, f"{store}/result")
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest_row = F.max_by(F.struct(*value_cols), "batch_id")
-    return rows.groupBy(*keys).agg(latest_row.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    rows = _current_rows(spark, store, keys)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 # Tables kept current from the stream

@@ -122,7 +122,12 @@ def test_stream_dedupe_and_profiles(spark, queue, scratch):
         assert (r["delivery_id"], r["user_id"], r["followers_count"], r["timestamp_ms"], r["lang"]) == (
             f["delivery_id"], f["user_id"], f["followers_count"], f["timestamp_ms"], f["lang"])
 
-    run_in_two_stops(spark, queue, lambda s, st: S.run_update_job(S.profile_updates_stream(s), st), scratch + "/profiles")
+    run_in_two_stops(
+        spark, queue,
+        lambda s, st: S.run_update_job(S.profile_updates_stream(s), st, keys=["user_id"], snapshot_every=2),
+        scratch + "/profiles",
+    )
+    assert read_batches(spark, scratch + "/profiles/snapshots") is not None
     table = S.read_updates(spark, scratch + "/profiles", ["user_id"],
                            "user_id BIGINT, user_name STRING, followers_count BIGINT, last_post_ms BIGINT, n_posts BIGINT")
     expected = {}
