@@ -134,7 +134,7 @@ def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False
     )
     attempted = F.col(value) != ""
     judged = leaves.withColumn("reject_reason", F.when(attempted, reason))
-    # The verdict and the leaves leave through a generator: a later filter
+    # The outcome and the leaves leave through a generator: a later filter
     # on any result column stays above it instead of being pushed down and
     # copying the whole validation chain into its condition. Post columns
     # are derived above the generator, so a query computes only those it uses.
