@@ -142,3 +142,25 @@ def test_language_identification_heldout_accuracy(spark, m):
     assert all(candidates[r["line_id"]]["post_id"] % 10 == 0 for r in got if r["heldout"])
     right = sum(r["predicted_lang"] == candidates[r["line_id"]]["lang"] for r in held)
     assert right >= 0.9 * len(held)
+
+
+def test_sampled_estimates_scale_back(spark):
+    from feedlens.operators.approx import heavy_hitters, sample_lines, sampled_share
+    from feedlens.operators.languages import language_counts, post_languages
+    from feedlens.operators.parse import accepted_posts, parse_lines
+    from feedlens.sources import tables as T
+
+    base = data_dir("sf0.1")
+    lines, names = T.feed_lines(spark, base), T.language_names(spark, base)
+    exact = {r["language"]: r["n_posts"] for r in language_counts(accepted_posts(parse_lines(lines)), names).collect()}
+    total = sum(exact.values())
+    sample, fraction = sample_lines(lines, target_lines=10_000)
+    assert 0 < fraction < 1
+    named = post_languages(accepted_posts(parse_lines(sample)), names).select("language")
+    heavy = {r["language"]: r["est_posts"] for r in heavy_hitters(named, fraction).collect()}
+    for name, n in exact.items():
+        if n >= 0.02 * total:
+            assert name in heavy
+            assert abs(heavy[name] - n) <= 0.01 * total
+    ratio = sampled_share(named).collect()[0]["est_ratio"]
+    assert abs(ratio - exact.get("Undetermined", 0) / total) <= 0.01
