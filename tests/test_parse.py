@@ -18,6 +18,8 @@ CASES = [
     ('{"id":"12","user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', None),
     ('{"id":1.9,"user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', None),
     ('{"id":"-7","user":{"id":2,"followers_count":3},"timestamp_ms":4}', None),
+    ('{"id":1e3,"user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', None),
+    ("{'id':1,'user':{'id':2,'followers_count':3},'timestamp_ms':'4'}", "malformed_json"),
     ('{"id":null,"user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', "invalid_id"),
     ('{"id":true,"user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', "invalid_id"),
     ('{"id":" 12","user":{"id":2,"followers_count":3},"timestamp_ms":"4"}', "invalid_id"),
@@ -102,6 +104,15 @@ def test_optional_fields_and_defaults(spark):
     assert rows[2]["text"] == "5" and rows[2]["lang"] == "true"
 
 
+def test_number_forms_of_ids(spark):
+    rows = _parse(spark, [
+        '{"id":1e3,"user":{"id":"+5","followers_count":2.9},"timestamp_ms":"4"}',
+        '{"id":-1.9,"user":{"id":2,"followers_count":3},"timestamp_ms":4.5}',
+    ])
+    assert (rows[0]["post_id"], rows[0]["user_id"], rows[0]["followers_count"]) == (1000, 5, 2)
+    assert (rows[1]["post_id"], rows[1]["timestamp_ms"]) == (-1, 4)
+
+
 def test_empty_lines_are_dropped(spark):
     rows = _parse(spark, ["", " ", "{%s}" % B])
     assert set(rows) == {1, 2}
