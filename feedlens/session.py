@@ -34,10 +34,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app_name: str = "feedlens", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC)."""
+def build_session(app_name: str = "feedlens", master: str | None = None, web_ui: bool = False) -> SparkSession:
+    """A session with the settings the jobs are tuned for (AQE on, UTC); the web UI stays off unless asked for."""
     builder = (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "true" if web_ui else "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
