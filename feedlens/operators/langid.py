@@ -64,7 +64,8 @@ def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return named.drop("_grams", "_features", "_raw", "_probability", "_prediction")
 
 
-def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every: int = 10) -> DataFrame:
+def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every: int = 10,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Predict a code for every post with text: line_id, heldout, lang, predicted_lang.
 
     Labelled posts are those whose ``lang`` is a usable lookup code
@@ -78,7 +79,7 @@ def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every:
     codes = usable_codes.select(F.col("code").alias("lang")).distinct()
     labelled = candidates.join(small_side(codes), "lang", "left_semi")
     model = train(labelled.filter(~F.col("heldout")))
-    return predict(model, candidates).select("line_id", "heldout", "lang", "predicted_lang")
+    return predict(model, candidates).select("line_id", "heldout", "lang", "predicted_lang", *keep)
 
 
 def heldout_accuracy(predictions: DataFrame, usable_codes: DataFrame) -> DataFrame:
@@ -89,3 +90,23 @@ def heldout_accuracy(predictions: DataFrame, usable_codes: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("n_heldout"),
         F.count_if(F.col("predicted_lang") == F.col("lang")).alias("n_correct"),
     ).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_heldout").cast("double")))
+
+
+def language_drift(predictions: DataFrame, names: DataFrame) -> DataFrame:
+    """Per UTC day and tagged language name: labelled posts, those the model reads otherwise, and the share.
+
+    ``predictions`` comes from :func:`identify_languages` with
+    ``timestamp_ms`` kept. Only posts whose tag is a usable code count; a
+    rising share for one name and day points at a collector tagging wrongly.
+    """
+    from feedlens.operators.languages import DAY_MS, floor_to
+    from feedlens.operators.lookup import attach_names, dedupe_lookup, usable_lookup
+
+    codes = usable_lookup(names).select(F.col("code").alias("lang")).distinct()
+    labelled = predictions.join(small_side(codes), "lang", "left_semi")
+    named = attach_names(labelled, dedupe_lookup(names))
+    day = F.date_from_unix_date((floor_to("timestamp_ms", DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    return named.groupBy(day.alias("day"), "language").agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count_if(F.col("predicted_lang") != F.col("lang")).alias("n_disagree"),
+    ).withColumn("share", F.col("n_disagree").cast("double") / F.col("n_labelled").cast("double"))

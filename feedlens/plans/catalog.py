@@ -386,6 +386,17 @@ def language_identification(spark: SparkSession, base: str) -> DataFrame:
     return predictions.select("line_id", "heldout", "predicted_lang")
 
 
+def language_drift(spark: SparkSession, base: str) -> DataFrame:
+    """day, language, n_labelled, n_disagree, share: how often the text model disagrees with the tag."""
+    from feedlens.operators.langid import identify_languages
+    from feedlens.operators.langid import language_drift as drift
+
+    names = _names(spark, base)
+    codes = K.usable_lookup(names).select("code")
+    posts = _posts(spark, base).select("line_id", "post_id", "text", "lang", "timestamp_ms")
+    return drift(identify_languages(posts, codes, keep=("timestamp_ms",)), names)
+
+
 # Live queue (Structured Streaming; each job runs until the queue is drained)
 
 

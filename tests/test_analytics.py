@@ -164,3 +164,18 @@ def test_sampled_estimates_scale_back(spark):
             assert abs(heavy[name] - n) <= 0.01 * total
     ratio = sampled_share(named).collect()[0]["est_ratio"]
     assert abs(ratio - exact.get("Undetermined", 0) / total) <= 0.01
+
+
+def test_language_drift_counts_disagreements(spark, m):
+    import datetime as dt
+
+    got = C.language_drift(spark, data_dir(SCALE)).collect()
+    codes = {r["code"] for r in m.usable}
+    labelled = Counter()
+    for p in m.posts:
+        if p["text"] is not None and p["lang"] in codes:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=p["timestamp_ms"] // 86_400_000)
+            labelled[(day, m.name_of(p["lang"]))] += 1
+    assert {(r["day"], r["language"]): r["n_labelled"] for r in got} == dict(labelled)
+    assert all(0 <= r["n_disagree"] <= r["n_labelled"] and r["share"] == r["n_disagree"] / r["n_labelled"] for r in got)
+    assert sum(r["n_disagree"] for r in got) < 0.2 * sum(labelled.values())
