@@ -9,7 +9,10 @@ round deep and a lost executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedlens.session import ensure_checkpoint_dir
@@ -32,6 +35,20 @@ def retweet_edges(posts: DataFrame) -> DataFrame:
     )
 
 
+def _save_round(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
+    """Checkpoint one round's table and return it with ``measures`` observed while it was written.
+
+    The table is computed once: it is cached for the checkpoint to copy, and
+    the measures are taken by the same job instead of a second scan.
+    """
+    observation = Observation(f"round-{uuid.uuid4().hex}")
+    cached = df.observe(observation, *measures).persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    stats = observation.get
+    cached.unpersist()
+    return saved, stats
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
     """PageRank to its fixed point: node, pagerank (summing to 1).
 
@@ -77,12 +94,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 "node", "has_out", "_old",
                 (F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + constant).alias("rank"),
             )
-            .checkpoint(eager=True)
         )
-        stats = new.agg(
+        new, stats = _save_round(
+            new,
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
             F.sum(F.when(F.col("has_out"), F.col("rank"))).alias("sending"),
-        ).first()
+        )
         ranks = new.drop("_old")
         sending = stats["sending"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
@@ -121,9 +138,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
             (F.col("_offer") < F.col("label")).alias("_changed"),
         )
-        new = new.checkpoint(eager=True)
-        changed = new.filter(F.col("_changed")).limit(1).count()
+        new, stats = _save_round(new, F.count_if(F.col("_changed")).alias("changed"))
         labels = new
-        if changed == 0:
+        if stats["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
