@@ -35,6 +35,14 @@ def retweet_edges(posts: DataFrame) -> DataFrame:
     )
 
 
+def _save(df: DataFrame) -> DataFrame:
+    """Checkpoint a table computed once (cached while the checkpoint copies it)."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def _save_round(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
     """Checkpoint one round's table and return it with ``measures`` observed while it was written.
 
@@ -65,17 +73,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
         .repartition("src")
-        .checkpoint(eager=True)
     )
+    links = _save(links)
     flagged = (
         nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_out")), "node", "left")
         .select("node", F.coalesce(F.col("_out"), F.lit(False)).alias("has_out"))
-        .checkpoint(eager=True)
     )
+    flagged = _save(flagged)
     n = flagged.count()
     if n == 0:
         return spark.createDataFrame([], "node BIGINT, pagerank DOUBLE")
-    ranks = flagged.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = _save(flagged.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     sending = ranks.agg(F.sum(F.when(F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
         sent = (
@@ -124,9 +132,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     undirected = (
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    undirected = _save(undirected)
+    labels = _save(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = (
             undirected.join(labels.withColumnRenamed("node", "src"), "src")
