@@ -63,8 +63,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Teleport is uniform over all nodes, and the rank of nodes without
     out-edges is spread uniformly. Stops when the L1 change of a round
     falls below ``tol``. Each round is one join and aggregation into a
-    checkpointed rank table, plus one small aggregate that measures the
-    change and the rank the next round sends along edges.
+    checkpointed rank table; the change and the rank the next round sends
+    along edges are observed while that table is written.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
