@@ -160,3 +160,31 @@ def test_reports_from_text_dumps_match_the_table(spark, scratch):
     audit_text = sorted(tuple(r) for r in R.ingest_audit(lines).collect())
     audit_table = sorted(tuple(r) for r in R.ingest_audit(T.feed_lines(spark, base)).collect())
     assert audit_text[:4] == audit_table[:4]
+
+
+def test_lookup_tsv_round_trip(spark, scratch):
+    """Write the lookup table as the tab-separated file it came from and read it back by position."""
+    import pandas as pd
+
+    from feedlens.operators.lookup import lookup_problems, usable_lookup
+
+    base = data_dir("sf0.01")
+    table = pd.read_parquet(base + "/language_names.parquet").sort_values("row_no")
+    cols = ["iso639_2", "code", "language", "name_fr", "name_de"]
+    out = ["\t".join(cols)]
+    for r in table.itertuples(index=False):
+        cells = [getattr(r, c) for c in cols]
+        while cells and cells[-1] is None:
+            cells.pop()
+        out.append("\t".join("" if c is None else c for c in cells))
+    assert list(table["row_no"]) == list(range(2, len(table) + 2))
+    _write(scratch + "/names.tsv", "\n".join(out) + "\n")
+
+    from_tsv = read_lookup_tsv(spark, scratch + "/names.tsv")
+    from_table = T.language_names(spark, base)
+    assert sorted(tuple(r) for r in usable_lookup(from_tsv).collect()) == sorted(tuple(r) for r in usable_lookup(from_table).collect())
+    assert sorted(tuple(r) for r in lookup_problems(from_tsv).collect()) == sorted(tuple(r) for r in lookup_problems(from_table).collect())
+    lines = T.feed_lines(spark, base)
+    joined_tsv = {r["language"]: r["n_posts"] for r in R.language_report_join(lines, from_tsv).collect()}
+    joined_table = {r["language"]: r["n_posts"] for r in R.language_report_join(lines, from_table).collect()}
+    assert joined_tsv == joined_table
