@@ -90,12 +90,12 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, store: str, max_file
     batch or an invisible one whose files the next run picks up again.
     """
     done = C.read_commits(spark, store)
-    seq = C.next_seq(done)
+    pending = C.pending_files(lines, done, max_files)
+    if pending.isEmpty():
+        return 0
     batch = C.new_batch_id()
-    planned = C.plan_batch(spark, store, C.pending_files(lines, done, max_files), batch, seq)
+    planned = C.plan_batch(spark, store, pending, batch, C.next_seq(done))
     n_files = planned.count()
-    if n_files == 0:
-        return 0
     todo = lines.join(planned.select("source_file"), "source_file", "left_semi")
     write_ingest(todo, f"{store}/data/batch={batch}")
     C.commit_batch(store, planned, batch)
@@ -132,11 +132,11 @@ def upsert_profiles(spark: SparkSession, lines: DataFrame, store: str, max_files
     leaves the table unchanged.
     """
     done = C.read_commits(spark, store)
-    seq = C.next_seq(done)
-    batch = C.new_batch_id()
-    planned = C.plan_batch(spark, store, C.pending_files(lines, done, max_files), batch, seq)
-    if planned.count() == 0:
+    pending = C.pending_files(lines, done, max_files)
+    if pending.isEmpty():
         return 0
+    batch = C.new_batch_id()
+    planned = C.plan_batch(spark, store, pending, batch, C.next_seq(done))
     todo = lines.join(planned.select("source_file"), "source_file", "left_semi")
     new_posts = parse_lines(todo).filter(F.col("reject_reason").isNull())
     update = profile_aggregates(new_posts)
