@@ -115,39 +115,42 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", F.col("rank").alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """node, component (the smallest node id of its connected component).
-
-    Minimum-label propagation over undirected edges: each round a node takes
-    the smallest label among itself and its neighbours, until no label
-    changes. Rounds grow with the graph's diameter, which stays small in
-    retweet graphs (a few popular accounts link most others).
+def star_components(edges: DataFrame) -> DataFrame:
+    """node, component (the smallest node id reachable) for every node that has an edge.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014): each
+    step links nodes to the smallest neighbour they know of, until every
+    component is a star around its smallest node. The number of rounds grows
+    with the logarithm of the component size, also for long chains. ``edges``
+    has the columns src and dst; direction, repeats and loops don't matter.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    # Not pre-partitioned: a popular account is the source of one reversed
-    # edge per retweeter, and leaving an exchange on each round's join lets
-    # adaptive execution split such a hot key over several tasks.
-    undirected = (
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
+    ensure_checkpoint_dir(edges.sparkSession)
+    shape = (F.count(F.lit(1)).alias("edges"), F.bit_xor(F.xxhash64("src", "dst")).alias("digest"))
+    links, before = _save_round(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).filter("src != dst").distinct(),
+        *shape,
     )
-    undirected = _save(undirected)
-    labels = _save(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = (
-            undirected.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_offer"))
+    while before["edges"]:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+        large = (
+            both.filter("dst > src").join(smallest, "src")
+            .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct()
         )
-        new = labels.join(offers, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
+        smallest = large.groupBy("src").agg(F.min("dst").alias("root"))
+        small = (
+            large.join(smallest, "src").filter("dst != root").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+            .unionByName(smallest.withColumnRenamed("root", "dst")).distinct()
         )
-        new, stats = _save_round(new, F.count_if(F.col("_changed")).alias("changed"))
-        labels = new
-        if stats["changed"] == 0:
+        links, after = _save_round(small, *shape)
+        if after == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = after
+    roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node, component (the smallest node id of its connected component), for every row of ``nodes``."""
+    linked = star_components(edges.select("src", "dst"))
+    return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
