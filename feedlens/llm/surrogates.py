@@ -21,7 +21,8 @@ from feedlens.session import fresh_dir
 
 WOMEN = "Mrs|Ms|Miss|Mme|Mlle|Frau|Señora|Sra|Г-жа"
 MEN = "Mr|Herr|Señor|Sr|Г-н"
-TITLE = rf"(?:{WOMEN}|{MEN}|Mx|Dr|Prof)\.? "
+# The first letters are tested before the alternatives, which keeps the search fast.
+TITLE = rf"(?=[MDFHPSГ])(?:{WOMEN}|{MEN}|Mx|Dr|Prof)\.? "
 NAME = r"\p{Lu}[\p{L}'’-]+"
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
@@ -32,8 +33,9 @@ KINDS = {
     "network": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME}){{0,2}}",
 }
-# No mention starts inside a word; testing that first keeps the search fast.
-ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(KINDS.values())})"
+NUMBERS = "|".join(KINDS[k] for k in ("phone", "card", "identity", "network"))
+# No mention starts inside a word.
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:(?=[\d+(])(?:{NUMBERS})|{KINDS['name']}|{KINDS['token']}|{KINDS['email']})"
 # What every text with a mention contains.
 SIGNS = rf"[0-9@]|{TITLE}\p{{Lu}}"
 DIGIT_KINDS = ["phone", "card", "identity"]
