@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import (
-    complete_groups, hash_words, only_chunk, pack_slices, packed_values, row_of, row_spans,
+    complete_groups, hash_words, mix, only_chunk, pack_slices, packed_values, row_of, row_spans, span_hashes,
 )
 
 ROW_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+INNER_WORDS = 4
 RANGE_BITS = 16
 RANGE_BYTES = (1 << RANGE_BITS) // 8
 
@@ -102,6 +103,31 @@ def _estimated_repeated(windows: np.ndarray, sketch: np.ndarray, bits: int) -> n
     return left
 
 
+def _part_of(words: np.ndarray, at: np.ndarray, window: int, part_bits: int) -> np.ndarray:
+    """A part for each window, taken from its smallest inner n-gram, so that overlapping windows mostly share it."""
+    length = min(INNER_WORDS, window)
+    least, size = span_hashes(words, length), 1
+    count = window - length + 1
+    while 2 * size <= count:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    return mix(np.minimum(least[at], least[at + count - size])) >> np.uint64(64 - part_bits)
+
+
+def _steps(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each value's distance from the one before it within its slice; mostly 1 here, so it compresses well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    steps[cuts[:-1]] = values[cuts[:-1]]
+    return steps
+
+
+def _from_steps(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    sums = np.cumsum(steps, dtype=steps.dtype)
+    first = np.cumsum(counts) - counts
+    before = np.concatenate([np.zeros(1, steps.dtype), sums])[first]
+    return sums - np.repeat(before, counts)
+
+
 def _later_holders(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether the same window is also held by a smaller id."""
     order = np.lexsort((ids, hashes))
@@ -118,7 +144,7 @@ def _pack(part: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray, keys: np
     order = np.argsort(part, kind="stable")
     parts, first = np.unique(part[order], return_index=True)
     cuts = np.append(first, len(order))
-    columns = [pack_slices(x[order], cuts) for x in (ids, keys, at)]
+    columns = [pack_slices(x[order], cuts) for x in (ids, keys)] + [pack_slices(_steps(at[order], cuts), cuts)]
     empty = pa.nulls(len(parts), pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array(parts.astype(np.int64)), empty if hashes is None else pack_slices(hashes[order], cuts), *columns],
@@ -142,7 +168,7 @@ def _repeating_windows(window: int, bits: int, sketch, part_bits: int):
             ids = batch.column("id").to_numpy(zero_copy_only=False)[rows]
             keys = batch.column("row_key").to_numpy(zero_copy_only=False)[rows]
             starts = (at - bounds[rows]).astype(np.uint32)
-            part = hashes >> np.uint64(64 - part_bits)
+            part = _part_of(words, at, window, part_bits)
             later = _later_holders(hashes, ids)
             yield _pack(part[~later], hashes[~later], ids[~later], keys[~later], starts[~later])
             if later.any():
@@ -156,7 +182,7 @@ def _covered_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         known = only_chunk(table, "hashes").is_valid().to_numpy(zero_copy_only=False)
         ids, counts = packed_values(only_chunk(table, "ids"), np.int64)
         keys, _ = packed_values(only_chunk(table, "row_keys"), np.int64)
-        starts, _ = packed_values(only_chunk(table, "starts"), np.uint32)
+        starts = _from_steps(packed_values(only_chunk(table, "starts"), np.uint32)[0], counts)
         later = np.repeat(~known, counts)
         hashes, _ = packed_values(only_chunk(table.filter(pa.array(known)).combine_chunks(), "hashes"), np.uint64) if known.any() else (np.zeros(0, np.uint64), 0)
         open_windows = np.flatnonzero(~later)
