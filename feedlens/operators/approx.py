@@ -1,10 +1,9 @@
-"""Approximate answers in bounded memory: distinct-count sketches and sampled shares.
+"""Approximate answers in bounded memory: distinct counts, frequent names and shares.
 
 Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``),
 built map-side and merged, so memory per group is fixed.
-Shares and heavy hitters are estimated from a uniform Bernoulli sample of
-the raw lines taken before parsing, sized for the required accuracy; a dump
-smaller than the sample is read whole, so small inputs get exact answers.
+Frequent names come from a mergeable frequent-items sketch. Every answer covers
+all posts in one pass.
 """
 
 from __future__ import annotations
@@ -14,21 +13,6 @@ from pyspark.sql import functions as F
 
 from feedlens import UNDETERMINED
 
-# Sampled lines for share estimates: the standard error of a share p from n
-# lines is sqrt(p(1-p)/n) <= 0.5/sqrt(n), about 0.0011 at 200,000 lines.
-SHARE_SAMPLE_LINES = 200_000
-
-
-def sample_lines(lines: DataFrame, target_lines: int = SHARE_SAMPLE_LINES, seed: int = 17) -> tuple[DataFrame, float]:
-    """A uniform Bernoulli sample of about ``target_lines`` rows and its fraction.
-
-    The row count comes from file metadata for Parquet, so sizing costs no scan.
-    """
-    total = lines.count()
-    fraction = 1.0 if total <= target_lines else target_lines / total
-    return (lines if fraction >= 1.0 else lines.sample(fraction=fraction, seed=seed)), fraction
-
-
 def approx_distinct(df: DataFrame, column: str, lg_k: int = 16, name: str = "est") -> DataFrame:
     """One row: estimated distinct non-NULL values of ``column`` (0 on empty input).
 
@@ -39,31 +23,33 @@ def approx_distinct(df: DataFrame, column: str, lg_k: int = 16, name: str = "est
     return df.agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name))
 
 
-def approx_distinct_by(df: DataFrame, key: str, column: str, lg_k: int = 12, name: str = "est") -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, column: str, lg_k: int = 15, name: str = "est") -> DataFrame:
     """Per ``key``: estimated distinct ``column`` values from a mergeable HLL sketch of 2^lg_k slots."""
     return df.groupBy(key).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint").alias(name)
     )
 
 
-def heavy_hitters(named_sample: DataFrame, fraction: float, min_share: float = 0.0075, key: str = "language") -> DataFrame:
-    """Names whose estimated share of the sample is at least ``min_share``.
+def heavy_hitters(named: DataFrame, min_share: float = 0.0075, key: str = "language", tracked: int = 10_000) -> DataFrame:
+    """Names that hold at least ``min_share`` of all rows: ``key``, est_posts.
 
-    ``named_sample`` is a sample of named posts drawn with ``fraction``;
-    estimates are scaled back to the whole input. The default cut sits
-    between the 0.5% a name must exceed to be worth reporting and the 1% at
-    which it must be reported.
+    One pass with a frequent-items sketch of ``tracked`` counters, merged over
+    tasks. The default cut sits between the 0.5% a name must exceed to be
+    worth reporting and the 1% at which it must be reported.
     """
-    counts = named_sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = named_sample.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(
-        key, F.round(F.col("_n") / F.lit(fraction)).cast("bigint").alias("est_posts")
+    most = int(1 / min_share) + 1
+    found = named.agg(
+        F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    items = found.select("_total", F.explode("_top").alias("_item"))
+    return items.filter(F.col("_item.count") >= F.lit(min_share) * F.col("_total")).select(
+        F.col("_item.item").alias(key), F.col("_item.count").cast("bigint").alias("est_posts")
     )
 
 
-def sampled_share(named_sample: DataFrame, label: str = UNDETERMINED) -> DataFrame:
-    """One row: the share of sampled posts named ``label`` (NULL with no posts)."""
-    return named_sample.agg(
+def share_of(named: DataFrame, label: str = UNDETERMINED) -> DataFrame:
+    """One row: the share of posts named ``label`` (NULL with no posts)."""
+    return named.agg(
         F.try_divide(
             F.count_if(F.col("language") == label).cast("double"), F.count(F.lit(1)).cast("double")
         ).alias("est_ratio")

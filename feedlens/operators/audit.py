@@ -103,7 +103,7 @@ def file_line_gaps(lines: DataFrame) -> DataFrame:
 
 
 # Dump files are named after their arrival hour: .../YYYY-MM-DD/HH.jsonl
-ARRIVAL_HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2})/(\d{2})\.jsonl$"
+ARRIVAL_HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2})/(\d{2})\.jsonl(?:\.\w+)?$"
 
 
 def arrival_hour_ms(source_file: str = "source_file"):
@@ -119,14 +119,14 @@ def late_arrivals(posts: DataFrame) -> DataFrame:
 
     The lag of a post is its file's arrival hour minus the hour of its
     ``timestamp_ms``; the largest lags say how long a streaming watermark
-    must wait to count almost everything.
+    must wait to count almost everything. Posts of files whose name holds no
+    hour are counted under a NULL hour.
     """
     arrived = arrival_hour_ms()
     posted = F.col("timestamp_ms") - F.pmod(F.col("timestamp_ms"), F.lit(3_600_000))
     lag_hours = ((arrived - posted) / F.lit(3_600_000)).cast("bigint")
     return (
         posts.select(arrived.alias("arrival_hour_ms"), lag_hours.alias("_lag"))
-        .filter(F.col("arrival_hour_ms").isNotNull())
         .groupBy("arrival_hour_ms")
         .agg(
             F.count(F.lit(1)).alias("n_posts"),

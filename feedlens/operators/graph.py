@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedlens.session import ensure_checkpoint_dir
+from feedlens.session import ensure_checkpoint_dir, saved
 
 
 def retweet_nodes(posts: DataFrame) -> DataFrame:
@@ -35,14 +35,6 @@ def retweet_edges(posts: DataFrame) -> DataFrame:
     )
 
 
-def _save(df: DataFrame) -> DataFrame:
-    """Checkpoint a table computed once (cached while the checkpoint copies it)."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
-
-
 def _save_round(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
     """Checkpoint one round's table and return it with ``measures`` observed while it was written.
 
@@ -74,16 +66,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
         .repartition("src")
     )
-    links = _save(links)
+    links = saved(links)
     flagged = (
         nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_out")), "node", "left")
         .select("node", F.coalesce(F.col("_out"), F.lit(False)).alias("has_out"))
     )
-    flagged = _save(flagged)
+    flagged = saved(flagged)
     n = flagged.count()
     if n == 0:
         return spark.createDataFrame([], "node BIGINT, pagerank DOUBLE")
-    ranks = _save(flagged.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    ranks = saved(flagged.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     sending = ranks.agg(F.sum(F.when(F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
         sent = (
@@ -112,6 +104,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         sending = stats["sending"] or 0.0
         if stats["change"] is None or stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
     return ranks.select("node", F.col("rank").alias("pagerank"))
 
 

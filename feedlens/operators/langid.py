@@ -99,13 +99,13 @@ def language_drift(predictions: DataFrame, names: DataFrame) -> DataFrame:
     ``timestamp_ms`` kept. Only posts whose tag is a usable code count; a
     rising share for one name and day points at a collector tagging wrongly.
     """
-    from feedlens.operators.languages import DAY_MS, floor_to
+    from feedlens.operators.languages import utc_day
     from feedlens.operators.lookup import attach_names, dedupe_lookup, usable_lookup
 
     codes = usable_lookup(names).select(F.col("code").alias("lang")).distinct()
     labelled = predictions.join(small_side(codes), "lang", "left_semi")
     named = attach_names(labelled, dedupe_lookup(names))
-    day = F.date_from_unix_date((floor_to("timestamp_ms", DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    day = utc_day("timestamp_ms")
     return named.groupBy(day.alias("day"), "language").agg(
         F.count(F.lit(1)).alias("n_labelled"),
         F.count_if(F.col("predicted_lang") != F.col("lang")).alias("n_disagree"),

@@ -25,6 +25,12 @@ def floor_to(ms_column: str, unit_ms: int):
     return ms - F.pmod(ms, F.lit(unit_ms))
 
 
+def utc_day(ms_column: str):
+    """The UTC day of epoch milliseconds, NULL outside the years 1 to 9999."""
+    days = floor_to(ms_column, DAY_MS) / F.lit(DAY_MS)
+    return F.date_from_unix_date(F.when(days.between(-719_162, 2_932_896), days).cast("int"))
+
+
 def post_languages(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Posts with a ``language`` column from the deduplicated lookup (never NULL)."""
     return attach_names(posts, dedupe_lookup(names))
@@ -32,7 +38,7 @@ def post_languages(posts: DataFrame, names: DataFrame) -> DataFrame:
 
 def language_counts(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Posts per language name through the deduplicated lookup: language, n_posts."""
-    return count_by(post_languages(posts.select("lang"), names), "language")
+    return sum_by(attach_names(count_by(posts, "lang"), dedupe_lookup(names)), "language")
 
 
 def fanout_language_counts(posts: DataFrame, names: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def retweet_share_by_language(named: DataFrame) -> DataFrame:
 
 def daily_language_counts(named: DataFrame) -> DataFrame:
     """Posts per UTC day of posting and language name: day, language, n_posts."""
-    day = F.date_from_unix_date((floor_to("timestamp_ms", DAY_MS) / F.lit(DAY_MS)).cast("int"))
+    day = utc_day("timestamp_ms")
     return named.groupBy(day.alias("day"), "language").agg(F.count(F.lit(1)).alias("n_posts"))
 
 

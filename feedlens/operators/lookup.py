@@ -98,7 +98,7 @@ def attach_names(
     if fits_broadcast(names, max_broadcast_rows):
         joined = posts.join(F.broadcast(names), F.col(code_column) == F.col("_code"), "left")
     else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in posts.columns]), F.lit(JOIN_SALT_BUCKETS))
+        salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(JOIN_SALT_BUCKETS))
         salted_posts = posts.withColumn("_salt", salt.cast("int"))
         salted_names = names.withColumn(
             "_name_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALT_BUCKETS - 1)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.lookup import small_side
+from feedlens.session import saved
 
 _SPAN = float(1 << 53)
 
@@ -28,7 +29,7 @@ def priority(id_column: str, seed: int) -> F.Column:
 def sample_per_group(df: DataFrame, group: str, id_column: str, k: int = 100, seed: int = 7, oversample: float = 4.0) -> DataFrame:
     """``min(k, n)`` distinct rows of every group, uniformly at random, reproducible by ``seed``."""
     keyed = df.withColumn("_p", priority(id_column, seed))
-    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).persist()
+    sizes = saved(keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_n")))
     widen = 1.0
     while True:
         cuts = sizes.select(

@@ -21,7 +21,8 @@ from feedlens.operators.users import most_retweeted_users as _most_retweeted, pr
 from feedlens.operators.users import top_users_by_posts as _top_users
 from feedlens.plans import ingest as I
 from feedlens.plans import reports as R
-from feedlens.session import fresh_dir
+from feedlens.session import fresh_dir, saved
+from feedlens.sinks.text import write_lookup
 from feedlens.sources import tables as T
 
 
@@ -60,12 +61,12 @@ def ingest_posts(spark: SparkSession, base: str) -> DataFrame:
     return posts
 
 
-def incremental_ingest(spark: SparkSession, base: str, files_per_run: int = 24) -> DataFrame:
-    """Ingest the dump file by file in runs of ``files_per_run``; returns the committed posts."""
+def incremental_ingest(spark: SparkSession, base: str, first_files: int = 24) -> DataFrame:
+    """Ingest the first files of the dump, then resume with all that are pending; returns the committed posts."""
     store = fresh_dir(spark, "incremental-ingest")
     lines = T.feed_lines(spark, base)
-    while I.ingest_new_files(spark, lines, store, files_per_run):
-        pass
+    I.ingest_new_files(spark, lines, store, first_files)
+    I.ingest_new_files(spark, lines, store)
     return I.read_ingested_posts(spark, store)
 
 
@@ -111,8 +112,10 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_export(spark: SparkSession, base: str) -> DataFrame:
-    """Usable lookup rows, repeats kept: row_no, code, language."""
-    return K.usable_lookup(_names(spark, base))
+    """Usable lookup rows, repeats kept: row_no, code, language; also written as text lines to ``map/``."""
+    rows = K.usable_lookup(_names(spark, base))
+    write_lookup(rows, fresh_dir(spark, "lookup-export") + "/map")
+    return rows
 
 
 def lookup_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -319,31 +322,21 @@ def approx_distinct_users_per_language(spark: SparkSession, base: str) -> DataFr
     """language, est_users from one fixed-size sketch per name."""
     from feedlens.operators.approx import approx_distinct_by
 
-    return approx_distinct_by(_named(spark, base), "language", "user_id", 12, "est_users")
-
-
-def _named_sample(spark: SparkSession, base: str):
-    from feedlens.operators.approx import sample_lines
-
-    sample, fraction = sample_lines(T.feed_lines(spark, base))
-    posts = accepted_posts(parse_lines(sample))
-    return L.post_languages(posts, _names(spark, base)), fraction
+    return approx_distinct_by(_named(spark, base), "language", "user_id", 15, "est_users")
 
 
 def approx_top_languages(spark: SparkSession, base: str) -> DataFrame:
-    """language, est_posts for names holding about 1% or more of posts, from a sample."""
+    """language, est_posts for names holding about 1% or more of posts."""
     from feedlens.operators.approx import heavy_hitters
 
-    named, fraction = _named_sample(spark, base)
-    return heavy_hitters(named.select("language"), fraction)
+    return heavy_hitters(L.post_languages(_posts(spark, base).select("lang"), _names(spark, base)))
 
 
 def approx_undetermined_ratio(spark: SparkSession, base: str) -> DataFrame:
-    """est_ratio: the undetermined share estimated from a sample of lines."""
-    from feedlens.operators.approx import sampled_share
+    """est_ratio: the share of posts whose language is undetermined."""
+    from feedlens.operators.approx import share_of
 
-    named, _ = _named_sample(spark, base)
-    return sampled_share(named.select("language"))
+    return share_of(L.post_languages(_posts(spark, base).select("lang"), _names(spark, base)))
 
 
 def sample_posts_per_language(spark: SparkSession, base: str) -> DataFrame:
@@ -381,7 +374,7 @@ def language_identification(spark: SparkSession, base: str) -> DataFrame:
 
     codes = K.usable_lookup(_names(spark, base)).select("code")
     posts = _posts(spark, base).select("line_id", "post_id", "text", "lang")
-    predictions = identify_languages(posts, codes).persist()
+    predictions = saved(identify_languages(posts, codes))
     heldout_accuracy(predictions, codes).coalesce(1).write.json(fresh_dir(spark, "langid-accuracy"))
     return predictions.select("line_id", "heldout", "predicted_lang")
 
@@ -403,7 +396,8 @@ def language_drift(spark: SparkSession, base: str) -> DataFrame:
 def _live(spark: SparkSession, base: str):
     from feedlens.streaming import live as S
 
-    return S, S.read_deliveries(spark, base, file_glob="live_lines.parquet")
+    # A stream source must be a folder. As a pattern, the table's path stands for one file or a folder of them.
+    return S, S.read_deliveries(spark, f"{base.rstrip('/')}/live_lines.parque[t]")
 
 
 def _drain(query) -> None:

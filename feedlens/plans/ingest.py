@@ -58,14 +58,22 @@ def write_ingest(lines: DataFrame, path: str) -> IngestCounts:
     return IngestCounts(int(m["attempts"]), int(m["valid"]), int(m["failed"]))
 
 
+# All columns of a written dataset. Declared, a dump without posts or rejects reads as empty tables.
+INGEST_SCHEMA = POSTS_TABLE_SCHEMA + ", source_file STRING, line_no BIGINT, value STRING, reject_reason STRING, kind STRING"
+
+
+def _columns(schema: str) -> list[str]:
+    return [field.strip().split(" ")[0] for field in schema.split(",")]
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The posts table written by :func:`write_ingest`, with its declared schema."""
-    return spark.read.schema(POSTS_TABLE_SCHEMA).parquet(f"{path}/kind=post")
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).filter("kind = 'post'").select(*_columns(POSTS_TABLE_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine written by :func:`write_ingest`."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{path}/kind=reject")
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).filter("kind = 'reject'").select(*_columns(QUARANTINE_SCHEMA))
 
 
 def ingest_posts(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame, IngestCounts]:
@@ -104,13 +112,10 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, store: str, max_file
 
 def _committed_kind(spark: SparkSession, store: str, kind: str, schema: str) -> DataFrame:
     done = C.read_commits(spark, store)
-    try:
-        data = spark.read.option("basePath", f"{store}/data").parquet(f"{store}/data")
-    except Exception:
+    if done.isEmpty():
         return spark.createDataFrame([], schema)
-    rows = C.committed(data.filter(F.col("kind") == kind), done)
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return rows.select(*names)
+    data = spark.read.schema(INGEST_SCHEMA + ", batch STRING").parquet(f"{store}/data")
+    return C.committed(data.filter(F.col("kind") == kind), done).select(*_columns(schema))
 
 
 def read_ingested_posts(spark: SparkSession, store: str) -> DataFrame:

@@ -8,7 +8,6 @@ result as a DataFrame. Output folders must not exist yet.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from feedlens.operators.audit import audit_report
@@ -16,6 +15,7 @@ from feedlens.operators.languages import fanout_language_counts, language_counts
 from feedlens.operators.lookup import usable_lookup
 from feedlens.operators.parse import accepted_posts, parse_lines
 from feedlens.operators.stats import ranked, undetermined_share
+from feedlens.session import require_new_folder, saved
 from feedlens.sinks.text import write_counts, write_lookup, write_ranking, write_ratio, write_report_lines
 
 
@@ -28,7 +28,8 @@ def ingest_audit(lines: DataFrame, output: str | None = None, sample_size: int =
     report = audit_report(parse_lines(lines), sample_size)
     if output is None:
         return report
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    require_new_folder(lines.sparkSession, output)
+    report = saved(report)
     write_report_lines(report, f"{output}/audit")
     return report
 
@@ -50,7 +51,8 @@ def language_report_broadcast(lines: DataFrame, names: DataFrame, output: str |
     counts = language_counts(accepted_posts(parse_lines(lines)), names)
     if output is None:
         return counts
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    require_new_folder(lines.sparkSession, output)
+    counts = saved(counts)
     _write_language_reports(counts, output, k, "all")
     return counts
 
@@ -65,7 +67,8 @@ def language_report_join(lines: DataFrame, names: DataFrame, output: str | None
     counts = fanout_language_counts(accepted_posts(parse_lines(lines)), names)
     if output is None:
         return counts
+    require_new_folder(lines.sparkSession, output)
     write_lookup(usable_lookup(names), f"{output}/map")
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = saved(counts)
     _write_language_reports(counts, output, k, "joined")
     return counts

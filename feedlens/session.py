@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,6 +35,27 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    The cache that the checkpoint copies from is dropped again, so a later
+    query over the same tables reads them anew.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if an output folder exists, before anything is written below it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(f"output folder {path} exists")
+
+
 def build_session(app_name: str = "feedlens", master: str | None = None, web_ui: bool = False) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC); the web UI stays off unless asked for."""
     builder = (

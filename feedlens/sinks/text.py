@@ -36,10 +36,8 @@ def write_ranking(ranked: DataFrame, path: str, value: str = "n_posts", key: str
 
 
 def write_lookup(lookup: DataFrame, path: str) -> None:
-    """Lookup pairs as '(code,language)' lines in file order."""
-    write_ordered(
-        lookup, F.format_string("(%s,%s)", F.col("code"), F.col("language")), [F.col("row_no")], path
-    )
+    """Lookup pairs as '(code,language)' lines, written in parallel."""
+    lookup.select(F.format_string("(%s,%s)", "code", "language").alias("value")).write.text(path)
 
 
 def write_ratio(share: DataFrame, path: str) -> None:

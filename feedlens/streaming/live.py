@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens import UNDETERMINED
-from feedlens.operators.languages import HOUR_MS, floor_to
+from feedlens.operators.languages import DAY_MS, HOUR_MS, floor_to
 from feedlens.operators.lookup import attach_names, dedupe_lookup
 from feedlens.operators.parse import POST_COLUMNS, parse_lines
 from feedlens.streaming.sinks import read_batches, read_latest_batch, write_batch_once
@@ -113,7 +113,10 @@ def watermarked_language_counts_stream(deliveries: DataFrame, names: DataFrame,
     State for an hour is dropped once the watermark passes its end, so
     memory stays bounded by the delay, not by the stream's length.
     """
-    posts = named(deliveries, names).withColumn("event_time", F.timestamp_millis("timestamp_ms"))
+    # A broken clock far ahead would move the watermark past all other posts, so such posts get no event time and aren't counted.
+    plausible = F.col("timestamp_ms").between(0, F.unix_millis("received_at") + DAY_MS)
+    event_time = F.timestamp_millis(F.when(plausible, F.col("timestamp_ms")))
+    posts = named(deliveries, names).withColumn("event_time", event_time).filter("event_time IS NOT NULL")
     windows = posts.withWatermark("event_time", delay).groupBy(
         F.window("event_time", "1 hour").alias("w"), "language"
     ).agg(F.count(F.lit(1)).alias("n_posts"))

@@ -11,7 +11,7 @@ import re
 from decimal import Decimal
 
 _WS = re.compile(r"[ \t\n\r]*")
-_DIGITS = re.compile(r"^[+-]?[0-9]+$")
+_DIGITS = re.compile(r"^[+-]?[0-9]+\Z")
 _LO, _HI = -(2**63), 2**63 - 1
 ABSENT = object()
 

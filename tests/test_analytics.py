@@ -144,26 +144,24 @@ def test_language_identification_heldout_accuracy(spark, m):
     assert right >= 0.9 * len(held)
 
 
-def test_sampled_estimates_scale_back(spark):
-    from feedlens.operators.approx import heavy_hitters, sample_lines, sampled_share
-    from feedlens.operators.languages import language_counts, post_languages
-    from feedlens.operators.parse import accepted_posts, parse_lines
-    from feedlens.sources import tables as T
-
+def test_frequent_names_and_share_cover_all_posts(spark):
     base = data_dir("sf0.1")
-    lines, names = T.feed_lines(spark, base), T.language_names(spark, base)
-    exact = {r["language"]: r["n_posts"] for r in language_counts(accepted_posts(parse_lines(lines)), names).collect()}
+    exact = {r["language"]: r["n_posts"] for r in C.language_counts(spark, base).collect()}
     total = sum(exact.values())
-    sample, fraction = sample_lines(lines, target_lines=10_000)
-    assert 0 < fraction < 1
-    named = post_languages(accepted_posts(parse_lines(sample)), names).select("language")
-    heavy = {r["language"]: r["est_posts"] for r in heavy_hitters(named, fraction).collect()}
-    for name, n in exact.items():
-        if n >= 0.02 * total:
-            assert name in heavy
-            assert abs(heavy[name] - n) <= 0.01 * total
-    ratio = sampled_share(named).collect()[0]["est_ratio"]
-    assert abs(ratio - exact.get("Undetermined", 0) / total) <= 0.01
+    heavy = {r["language"]: r["est_posts"] for r in C.approx_top_languages(spark, base).collect()}
+    assert {name for name, n in exact.items() if n >= 0.01 * total} <= set(heavy)
+    assert all(exact[name] >= 0.005 * total and abs(exact[name] - n) <= 0.005 * total for name, n in heavy.items())
+    ratio = C.approx_undetermined_ratio(spark, base).collect()[0]["est_ratio"]
+    assert abs(ratio - exact.get("Undetermined", 0) / total) <= 0.005
+
+
+def test_long_chains_of_accounts_are_one_component(spark):
+    from feedlens.operators.graph import connected_components
+
+    nodes = spark.range(1, 1503).withColumnRenamed("id", "node")
+    edges = spark.range(1, 1501).selectExpr("id AS src", "id + 1 AS dst")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {n: 1 for n in range(1, 1502)} | {1502: 1502}
 
 
 def test_language_drift_counts_disagreements(spark, m):

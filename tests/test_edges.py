@@ -2,7 +2,7 @@
 
 from feedlens.operators import audit as A
 from feedlens.operators import languages as L
-from feedlens.operators.approx import approx_distinct, sampled_share
+from feedlens.operators.approx import approx_distinct, share_of
 from feedlens.operators.parse import accepted_posts, parse_lines
 from feedlens.operators.stats import ranked, undetermined_share
 
@@ -28,7 +28,7 @@ def test_empty_feed(spark):
     assert counts.collect() == []
     assert [tuple(r) for r in undetermined_share(counts).collect()] == [(0, 0, None)]
     assert [tuple(r) for r in approx_distinct(accepted_posts(parsed), "post_id").collect()] == [(0,)]
-    assert [tuple(r) for r in sampled_share(L.post_languages(accepted_posts(parsed), names)).collect()] == [(None,)]
+    assert [tuple(r) for r in share_of(L.post_languages(accepted_posts(parsed), names)).collect()] == [(None,)]
 
 
 def test_only_empty_lines_and_no_misses(spark):
