@@ -1,7 +1,7 @@
 """Documents that contain benchmark items, copied or edited.
 
-Every stretch of consecutive n-grams of an item gives up its rarest one,
-counted over all documents, as a seed. Wherever a document holds a seed, the
+Every stretch of consecutive n-grams of an item gives up its rarest ones,
+counted over all documents, as seeds. Wherever a document holds a seed, the
 words around it are aligned with the item (Smith-Waterman), and the alignment
 score says how much of the item is there. Because each stretch has a seed, an
 item stays findable when all its words are common or when it leaked into many
@@ -106,12 +106,17 @@ def _align_documents(seeds, items, length: int, least: float):
 
 
 def _rarest(words: np.ndarray, bounds: np.ndarray, grams: Seeds, counts: np.ndarray, spans: np.ndarray, at: np.ndarray, stretch: int) -> np.ndarray:
-    """Indices into ``spans``: the rarest of each ``stretch`` consecutive n-grams of an item."""
+    """Indices into ``spans``: the rarest of each ``stretch`` consecutive n-grams of an item, and those about as rare.
+
+    Small differences in counts don't matter: an edited copy lacks just the
+    n-grams that only full copies hold, which makes these the rarest.
+    """
     counts = counts[np.searchsorted(grams.grams, spans)]
     owner, chosen = row_of(bounds)[at], set()
     for a, b in zip(*(np.searchsorted(owner, np.unique(owner), side=s) for s in ("left", "right"))):
         for i in range(a, max(a + 1, b - stretch + 1)):
-            chosen.add(i + int(np.argmin(counts[i : min(i + stretch, b)])))
+            near = counts[i : min(i + stretch, b)]
+            chosen.update((i + np.flatnonzero(near <= 8 * near.min() + 64)).tolist())
     return np.array(sorted(chosen), np.int64)
 
 
