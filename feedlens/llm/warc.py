@@ -96,7 +96,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     spark.read.option("lineSep", MAGIC).option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("piece"), "value",
-    ).write.parquet(table)
+    ).write.option("compression", "zstd").parquet(table)
     pieces = spark.read.schema("file string, block long, piece long, value string").parquet(table)
 
     magic = len(MAGIC)
