@@ -15,7 +15,9 @@ from feedlens.operators import audit as A
 from feedlens.operators import languages as L
 from feedlens.operators import lookup as K
 from feedlens.operators.dedupe import first_per_post
-from feedlens.operators.parse import POST_COLUMNS, accepted_posts, parse_feed_lines, parse_lines
+from feedlens.operators.history import posting_sessions as _posting_sessions, profile_history
+from feedlens.operators.parse import accepted_posts, parse_feed_lines, parse_lines
+from feedlens.operators.phrases import frequent_word_pairs, trending_hashtags
 from feedlens.operators.stats import count_by, ranked, undetermined_share
 from feedlens.operators.users import most_retweeted_users as _most_retweeted, profile_aggregates
 from feedlens.operators.users import top_users_by_posts as _top_users
@@ -270,6 +272,11 @@ def retweet_share_by_language(spark: SparkSession, base: str) -> DataFrame:
     return L.retweet_share_by_language(_named(spark, base))
 
 
+def language_bigrams(spark: SparkSession, base: str) -> DataFrame:
+    """language, rank, word1, word2, n_pairs: the ten most frequent word pairs per name."""
+    return frequent_word_pairs(_named(spark, base))
+
+
 # Posts and accounts
 
 
@@ -306,6 +313,14 @@ def most_retweeted_users(spark: SparkSession, base: str) -> DataFrame:
     return _most_retweeted(_posts(spark, base), 10)
 
 
+def user_profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, from_ms, to_ms, user_name, followers_count: every version of each account's profile."""
+    return profile_history(_posts(spark, base))
+
+
+def posting_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, start_ms, end_ms, n_posts: activity without a break of over 30 minutes, to tell people from bots."""
+    return _posting_sessions(_posts(spark, base))
 
 
 # Sketches and samples
@@ -467,6 +482,14 @@ def stream_watermarked_language_counts(spark: SparkSession, base: str) -> DataFr
     return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
 
 
+def stream_trending_hashtags(spark: SparkSession, base: str) -> DataFrame:
+    """window_start_ms, rank, hashtag, n_posts: the ten most used hashtags of each sliding hour."""
+    S, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-hashtags")
+    _drain(S.run_snapshot_job(S.hashtag_counts_stream(stream), store, shape=trending_hashtags))
+    return S.latest(spark, f"{store}/result", "window_start_ms BIGINT, rank INT, hashtag STRING, n_posts BIGINT")
+
+
 def stream_dedupe_posts(spark: SparkSession, base: str) -> DataFrame:
     """post_id, delivery_id, user_id, followers_count, timestamp_ms, lang: each post once."""
     from feedlens.streaming.sinks import read_batches

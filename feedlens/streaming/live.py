@@ -21,6 +21,7 @@ from feedlens import UNDETERMINED
 from feedlens.operators.languages import DAY_MS, HOUR_MS, floor_to
 from feedlens.operators.lookup import attach_names, dedupe_lookup
 from feedlens.operators.parse import POST_COLUMNS, parse_lines
+from feedlens.operators.phrases import hashtag_counts
 from feedlens.streaming.sinks import read_batches, read_latest_batch, write_batch_once
 
 DELIVERY_SCHEMA = (
@@ -56,11 +57,6 @@ def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], No
     return writer.start()
 
 
-def _snapshots(stream: DataFrame, store: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Complete-mode aggregate: every micro-batch records the whole current result."""
-    return _run(stream, checkpoint, lambda df, bid: write_batch_once(df, store, bid), "complete", once)
-
-
 def latest(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """The newest recorded snapshot of a complete-mode job (empty before the first batch)."""
     snap = read_latest_batch(spark, store)
@@ -123,9 +119,19 @@ def watermarked_language_counts_stream(deliveries: DataFrame, names: DataFrame,
     return windows.select(F.unix_millis(F.col("w.start")).alias("hour_ms"), "language", "n_posts")
 
 
-def run_snapshot_job(stream: DataFrame, store: str, once: bool = True) -> StreamingQuery:
-    """Run a complete-mode aggregate, recording a snapshot after every micro-batch."""
-    return _snapshots(stream, f"{store}/result", f"{store}/checkpoint", once)
+def hashtag_counts_stream(deliveries: DataFrame) -> DataFrame:
+    """window_start_ms, hashtag, n_posts over accepted deliveries so far, however late they arrive."""
+    return hashtag_counts(judged(deliveries).filter(F.col("reject_reason").isNull()))
+
+
+def run_snapshot_job(
+    stream: DataFrame, store: str, once: bool = True, shape: Callable[[DataFrame], DataFrame] = lambda result: result
+) -> StreamingQuery:
+    """Run a complete-mode aggregate, recording a snapshot after every micro-batch.
+
+    ``shape`` turns the whole current result into the rows to record, such as a ranking.
+    """
+    return _run(stream, f"{store}/checkpoint", lambda df, bid: write_batch_once(shape(df), f"{store}/result", bid), "complete", once)
 
 
 def run_update_job(stream: DataFrame, store: str, once: bool = True, keys: list[str] | None = None,
