@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import hash_words, row_of, row_spans
+from feedlens.llm.words import hash_words, row_of, row_spans, small_batches
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 22
@@ -66,7 +66,7 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
 def _count_seeds(seeds, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(seeds.value.grams), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             spans, _ = row_spans(*hash_words(batch.column("text"), lower=True), length)
             total += np.bincount(seeds.value.find(spans)[1], minlength=len(total))
         found = np.flatnonzero(total)
@@ -77,7 +77,7 @@ def _count_seeds(seeds, length: int):
 def _align_documents(seeds, items, length: int, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (item_words, item_bounds) = seeds.value, items.value
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = hash_words(batch.column("text"), lower=True)
             spans, starts = row_spans(words, bounds, length)
             at, number = known.find(spans)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import complete_groups, hash_words, mix, only_chunk, packed_values, span_hashes
+from feedlens.llm.words import complete_groups, hash_words, mix, only_chunk, packed_values, small_batches, span_hashes
 from feedlens.operators.graph import star_components
 from feedlens.session import fresh_dir
 
@@ -64,7 +64,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = hash_words(batch.column("text"), lower=True)
             sizes, keys, bands, sketches = [], [], [], []
             for a, b in zip(bounds[:-1], bounds[1:]):
@@ -188,7 +188,7 @@ def _confirmed_links(percent: int):
 
 def _shingle_sets(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = hash_words(batch.column("text"), lower=True)
             sets = [shingle_set(words[a:b], length).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("id"), pa.array(sets, pa.binary())], ["group", "id", "shingles"])

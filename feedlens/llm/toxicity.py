@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import text_bytes
+from feedlens.llm.words import small_batches, text_bytes
 from feedlens.session import fresh_dir
 
 GRAM = 5
@@ -121,7 +121,7 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other examples of the batch hold each run."""
-    for batch in batches:
+    for batch in small_batches(batches):
         runs, toxic = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         data, bounds = text_bytes(batch.column("text"))
         for a, b, label in zip(bounds[:-1], bounds[1:], batch.column("toxic").to_pylist()):
@@ -170,7 +170,7 @@ def score_toxicity(
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value.runs) + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             total[:-1] += np.bincount(shared.value.count(batch.column("text"))[1], minlength=len(total) - 1)
             total[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
@@ -181,7 +181,7 @@ def score_toxicity(
     rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
     def example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, term, counts = shared.value.count(batch.column("text"))
             cuts = np.searchsorted(found, np.arange(batch.num_rows + 1))
             lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x, pa.int64())) for x in (term, counts)]
@@ -205,7 +205,7 @@ def score_toxicity(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, rarity, index, least, scores = model.value
-        for batch in batches:
+        for batch in small_batches(batches):
             row, term, counts = terms.count(batch.column("text"))
             votes = np.full(batch.num_rows, -1.0)
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))

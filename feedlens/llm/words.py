@@ -50,6 +50,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size`` bytes of text at most, or of one longer text.
+
+    Work on a batch takes many times its bytes, so this bounds a task's memory.
+    """
+    for batch in batches:
+        bounds, at = text_bytes(batch.column("text"))[1], 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
     joined = inside[1:] & inside[:-1]
