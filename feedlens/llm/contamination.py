@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import hash_words, row_of, row_spans, small_batches
+from feedlens.llm.words import bound_batches, hash_words, row_of, row_spans, small_batches
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 22
@@ -152,6 +152,7 @@ def find_benchmark_copies(
     than ``ngram`` words. Repeated items are each reported. Rows that share an
     id are reported as one document, rows with a null id under a null id.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).filter("text IS NOT NULL")
     found, block, size = [], [], 0

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.words import bound_batches
 from feedlens.session import fresh_dir
 
 MARKUP = re.compile(
@@ -177,6 +178,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     text. Pages without a readable host vote together.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
         F.coalesce(F.regexp_extract(F.lower(F.col(url_col)), HOST, 1), F.lit("")).alias("host"),

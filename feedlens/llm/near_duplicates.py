@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import complete_groups, hash_words, mix, only_chunk, packed_values, small_batches, span_hashes
+from feedlens.llm.words import bound_batches, complete_groups, hash_words, mix, only_chunk, packed_values, small_batches, span_hashes
 from feedlens.operators.graph import star_components
 from feedlens.session import fresh_dir
 
@@ -230,6 +230,7 @@ def near_duplicate_classes(
     shingles and no links. A row with a null id is linked with nothing and has
     a null class. Rows that repeat an id share one class.
     """
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = _saved(
         source.mapInArrow(_describe(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>, sketch binary"),

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlens.llm.words import bound_batches
+
 LAST_SHARED = 0x52F
 
 
@@ -117,6 +119,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     stand for; none is added around it. A null text is empty and has 0 tokens.
     Ids are returned as they are, null and repeated ones included.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import small_batches, text_bytes
+from feedlens.llm.words import bound_batches, small_batches, text_bytes
 from feedlens.session import fresh_dir
 
 GRAM = 5
@@ -156,6 +156,7 @@ def score_toxicity(
     examples, every score is 0.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BASE = 0x9E3779B97F4A7C15
 SEGMENT = 1 << 18
@@ -50,6 +51,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python 4 MB at a time instead of 64, unless the session names a size.
+
+    Executors hold each batch several times over, in the JVM and in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``size`` bytes of text at most, or of one longer text.
 
