@@ -1,12 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over short character runs,
-so that inflected and misspelt forms of a word still match. The runs are those
-that best tell toxic examples from others. Their document frequencies are
-counted over the whole table. Examples sit in an inverted index: for each term
-the weights of all examples, in blocks, with each block's largest weight. A
-block is opened only if these maxima allow it to beat the neighbours found so
-far, so the neighbours are exact.
+Texts are compared by the cosine of TF-IDF vectors over word stems, so that
+inflected forms of a word still match. Every stem of the examples counts. Its
+weight grows with how well it tells toxic examples from others, so that the
+wording of a small language weighs as much there as that of a large one. Stems
+that come again in a text count more, as one alone is often chance. Document
+frequencies are counted over the whole table.
+
+Similarities to all examples are computed, so the neighbours are exact: stems
+of many examples go through a matrix product, the others through lists of the
+examples that hold them.
 
 The neighbours vote by similarity. A part of the examples is kept out of the
 index and turns votes into probabilities.
@@ -24,86 +27,140 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import bound_batches, small_batches, text_bytes
+from feedlens.llm.words import bound_batches, pack_slices, small_batches, text_bytes
 from feedlens.session import fresh_dir
 
-GRAM = 5
+STEM = 4
+PAIR = 6  # two characters of three bytes
 BLOCK = 64
 NEIGHBOURS = 15
-FILTER_BITS = 20
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-PIECE_BYTES = 1 << 20
-
-
-def character_runs(data: np.ndarray) -> np.ndarray:
-    """Every run of five bytes as one number; A-Z is lower-cased and white space is a space."""
-    data = np.where((data - np.uint8(65)) < 26, data | np.uint8(32), data)
-    data = np.where((data - np.uint8(9)) < 5, np.uint8(32), data).astype(np.uint64)
-    size = max(0, len(data) - GRAM + 1)
-    runs = np.zeros(size, np.uint64)
-    for i in range(GRAM):
-        runs = (runs << np.uint64(8)) | data[i : i + size]
-    return runs
-
-
-class Terms:
-    """The character runs in use, found in a text by a bitmap and then exactly."""
-
-    def __init__(self, runs: np.ndarray):
-        self.runs = np.unique(runs.astype(np.uint64))
-        self.bitmap = np.zeros(1 << FILTER_BITS, bool)
-        self.bitmap[(self.runs * SPREAD) >> np.uint64(64 - FILTER_BITS)] = True
-
-    def count(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The terms of each row and how often they occur: rows, term numbers, counts."""
-        data, bounds = text_bytes(column)
-        found = []
-        for a in range(0, len(data), PIECE_BYTES) if len(self.runs) else ():
-            runs = character_runs(data[a : a + PIECE_BYTES + GRAM - 1])
-            at = np.flatnonzero(self.bitmap[(runs * SPREAD) >> np.uint64(64 - FILTER_BITS)])
-            term = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
-            row = np.searchsorted(bounds, at + a, side="right") - 1
-            hit = (self.runs[term] == runs[at]) & (at + a + GRAM <= bounds[row + 1])
-            found.append(row[hit] * len(self.runs) + term[hit])
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        size = max(1, len(self.runs))
-        return keys // size, keys % size, counts
+COMMON = 1 / 12
+# Lower-case ASCII letters, digits and all other scripts; what separates words is 0.
+LETTERS = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)), np.uint8)
+
+
+def word_stems(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the first four bytes, as one number, of every word.
+
+    Characters of three bytes or more start a word each, as many of their
+    scripts write no spaces. These words are pairs of characters.
+    """
+    data = np.append(LETTERS[data], np.zeros(PAIR, np.uint8))
+    first = data[:-PAIR] > 0
+    after = np.zeros(len(first), bool)
+    after[1:] = first[:-1] & (data[1:-PAIR] < 0xE0)
+    after[bounds[:-1][bounds[:-1] < len(after)]] = False
+    at = np.flatnonzero(first & ~after)
+    row = np.searchsorted(bounds, at, side="right") - 1
+    stems, inside = data[at].astype(np.uint32), np.ones(len(at), bool)
+    for i in range(1, STEM):
+        inside &= (data[at + i] > 0) & (at + i < bounds[row + 1])
+        stems = (stems << np.uint32(8)) | np.where(inside, data[at + i], 0).astype(np.uint32)
+    pairs = np.flatnonzero(inside & (data[at] >= 0xE0))
+    ends = at[pairs] + STEM
+    ends = np.where(ends + 2 <= bounds[row[pairs] + 1], ends, len(data) - 2)
+    stems[pairs] ^= ((data[ends].astype(np.uint32) << np.uint32(8)) | data[ends + 1]) * np.uint32(0x9E3779B1)
+    return row, stems
+
+
+def stem_counts(column: pa.Array, stems: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stems of each row and how often they occur: rows, stems, counts. With ``stems``, only those, by number."""
+    data, bounds = text_bytes(column)
+    row, found = word_stems(data, bounds)
+    if stems is not None:
+        number = np.searchsorted(stems, found)
+        known = np.append(stems, np.uint32(0))[number] == found
+        row, found = row[known], number[known]
+    keys, counts = np.unique((row.astype(np.int64) << 32) | found.astype(np.int64), return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
 class NeighbourIndex:
-    """Exact cosine search over labelled examples, pruned by the largest weight of each block."""
+    """Exact cosine search over labelled examples."""
 
     def __init__(self, vectors: np.ndarray, labels: np.ndarray):
-        order = np.lexsort((vectors.argmax(axis=1), labels))  # like examples share blocks, which keeps their maxima apart
-        spare = -len(order) % BLOCK
-        self.weights = np.pad(vectors[order], ((0, spare), (0, 0))).T.copy()
-        self.labels = np.pad(labels[order], (0, spare)).astype(np.float64)
-        self.most = self.weights.reshape(len(self.weights), -1, BLOCK).max(axis=2)
+        rows, terms = np.nonzero(vectors)
+        self._build(rows, terms, vectors[rows, terms], vectors.shape[1], labels)
+
+    @classmethod
+    def of_entries(cls, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, labels: np.ndarray) -> NeighbourIndex:
+        """An index over vectors given by their entries other than zero."""
+        index = cls.__new__(cls)
+        index._build(rows, terms, weights, n_terms, labels)
+        return index
+
+    def _build(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, labels: np.ndarray) -> None:
+        self.labels = labels.astype(np.float64)
+        sizes = np.bincount(terms, minlength=n_terms)
+        common = np.flatnonzero(sizes > COMMON * len(labels))
+        self.place = np.full(n_terms, -1)
+        self.place[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(labels)), np.float32)
+        dense = self.place[terms] >= 0
+        self.matrix[self.place[terms[dense]], rows[dense]] = weights[dense]
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self.examples, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
+        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
+
+    def similarities(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
+        """The products of ``n_rows`` texts, given by their entries, with every example."""
+        place, size = self.place[terms], len(self.labels)
+        texts = np.zeros((n_rows, len(self.matrix)), np.float32)
+        texts[rows[place >= 0], place[place >= 0]] = weights[place >= 0]
+        rows, terms, weights = rows[place < 0], terms[place < 0], weights[place < 0]
+        lengths = self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[terms] - np.cumsum(lengths) + lengths, lengths)
+        rest = np.bincount(np.repeat(rows * size, lengths) + self.examples[at], np.repeat(weights, lengths) * self.weights[at], n_rows * size)
+        return texts @ self.matrix + rest.reshape(n_rows, size)
+
+    def _nearest(self, similar: np.ndarray) -> np.ndarray:
+        """The numbers of each row's nearest examples; ties go to the lower number."""
+        size = similar.shape[1]
+        rank = np.arange(size) - np.rint(similar * 1e7).astype(np.int64) * size
+        most = min(NEIGHBOURS, size)
+        near = np.argpartition(rank, most - 1, axis=1)[:, :most]
+        return np.take_along_axis(near, np.argsort(np.take_along_axis(rank, near, 1), axis=1), 1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and numbers of the nearest examples that share a term; ties go to the lower number."""
-        bounds = weights @ self.most[terms]
-        similar, numbers = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(similar) == NEIGHBOURS and bounds[block] < similar[-1] - 1e-6:
-                break
-            span = slice(block * BLOCK, (block + 1) * BLOCK)
-            found = weights @ self.weights[terms, span]
-            similar = np.concatenate([similar, found[found > 0]])
-            numbers = np.concatenate([numbers, np.flatnonzero(found > 0) + span.start])
-            order = np.lexsort((numbers, -similar))[:NEIGHBOURS]
-            similar, numbers = similar[order], numbers[order]
-        return similar, numbers
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray) -> float:
-        """The toxic share of the neighbours by similarity; -1 without neighbours."""
-        similar, numbers = self.nearest(terms, weights)
-        return float(similar @ self.labels[numbers] / similar.sum()) if len(similar) else -1.0
-
-
-def _weights(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * rarity
-    return weights / np.sqrt((weights**2).sum())
+        """Similarities and numbers of the examples nearest to one text, of those that share a term."""
+        similar = self.similarities(np.zeros(len(terms), np.int64), terms, weights, 1)
+        numbers = self._nearest(similar)[0]
+        numbers = numbers[similar[0, numbers] > 0]
+        return similar[0, numbers], numbers
+
+    def votes(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
+        """The toxic share of each text's neighbours by similarity; -1 without neighbours. ``rows`` ascend."""
+        votes = np.full(n_rows, -1.0)
+        for a in range(0, n_rows, BLOCK):
+            own, n = slice(*np.searchsorted(rows, [a, a + BLOCK])), min(BLOCK, n_rows - a)
+            similar = self.similarities(rows[own] - a, terms[own], weights[own], n)
+            numbers = self._nearest(similar)
+            similar = np.take_along_axis(similar, numbers, 1)
+            total = similar.sum(axis=1)
+            some = total > 0
+            votes[a : a + n][some] = (similar * self.labels[numbers]).sum(axis=1)[some] / total[some]
+        return votes
+
+
+def _weights(rows: np.ndarray, counts: np.ndarray, worth: np.ndarray, n_rows: int) -> np.ndarray:
+    """The entries of unit vectors, from how often each term occurs and what it is worth."""
+    weights = _frequency(counts) * worth
+    return weights / np.sqrt(np.maximum(np.bincount(rows, weights**2, n_rows), 1e-30))[rows]
+
+
+def _frequency(counts: np.ndarray) -> np.ndarray:
+    return 0.2 + np.log(counts)
+
+
+def _separation(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_terms: int, labels: np.ndarray) -> np.ndarray:
+    """How many standard errors lie between a term's mean frequency in toxic examples and in others."""
+    values, toxic = _frequency(counts), labels[rows] == 1
+    n, n_toxic = len(labels), max(1, int(labels.sum()))
+    n_other = max(1, n - int(labels.sum()))
+    sums = [np.bincount(terms[x], values[x], n_terms) for x in (toxic, ~toxic)]
+    mean = (sums[0] + sums[1]) / n
+    spread = np.bincount(terms, values**2, n_terms) / n - mean**2 + 1 / n
+    return np.abs(sums[0] / n_toxic - sums[1] / n_other) / np.sqrt(spread * (1 / n_toxic + 1 / n_other))
 
 
 def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,33 +176,17 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.array([s[0] for s in steps]), np.array([(s[1] + share) / (s[2] + 1) for s in steps])
 
 
-def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other examples of the batch hold each run."""
+def _example_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        runs, toxic = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-        data, bounds = text_bytes(batch.column("text"))
-        for a, b, label in zip(bounds[:-1], bounds[1:], batch.column("toxic").to_pylist()):
-            runs.append(np.unique(character_runs(data[a:b])))
-            toxic.append(np.full(len(runs[-1]), bool(label)))
-        found, number = np.unique(np.concatenate(runs), return_inverse=True)
-        label = np.concatenate(toxic)
-        counts = [np.bincount(number[label == x], minlength=len(found)) for x in (True, False)]
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *map(pa.array, counts)], ["run", "toxic", "other"])
-
-
-def _informative_runs(examples: DataFrame, toxic: int, other: int, most: int) -> np.ndarray:
-    """The runs whose shares among toxic and other examples differ by at least six standard errors, ``most`` at most."""
-    counts = examples.select("text", "toxic").mapInArrow(_run_counts, "run long, toxic long, other long")
-    counts = counts.groupBy("run").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
-    share = (F.col("t") + F.col("o") + 1) / (toxic + other + 2)
-    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / other))
-    counts = counts.withColumn("z", F.abs(F.col("t") / toxic - F.col("o") / other) / error).filter("z >= 6")
-    return np.array([r["run"] for r in counts.orderBy(F.desc("z"), "run").limit(most).collect()], np.uint64)
+        row, stems, counts = stem_counts(batch.column("text"))
+        cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
+        packed = [pack_slices(x.astype(np.uint32), cuts) for x in (stems, counts)]
+        yield pa.RecordBatch.from_arrays([batch.column("test"), batch.column("toxic"), *packed], ["test", "toxic", "stems", "counts"])
 
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_examples: int = 8000, max_terms: int = 1024, reject_from: float = 0.7,
+    max_examples: int = 8000, reject_from: float = 0.7,
 ) -> DataFrame:
     """``id_col``, ``score`` (0 to 1) and ``predicted`` (1 from ``reject_from`` on) for every row of ``docs``.
 
@@ -164,55 +205,53 @@ def score_toxicity(
     path = fresh_dir(spark, "toxicity-examples")
     rows.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).write.parquet(path)  # at most max_examples small rows are sent
     examples = spark.read.schema(f"id {rows.schema['id'].dataType.simpleString()}, text string, toxic int").parquet(path)
-    numbers = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, other = numbers.get(1, 0), numbers.get(0, 0)
-    terms = Terms(_informative_runs(examples, toxic, other, max_terms) if toxic and other else np.zeros(0, np.uint64))
-    shared = spark.sparkContext.broadcast(terms)
+    test = (F.pmod(F.xxhash64("id", F.lit(4)), F.lit(4)) == 0).alias("test")
+    learnt = examples.orderBy("id").select(test, "toxic", "text").mapInArrow(_example_stems, "test boolean, toxic int, stems binary, counts binary").collect()
+    both = len({r["toxic"] for r in learnt}) == 2
+    indexed = [r for r in learnt if both and not r["test"] and r["stems"]]
+    tests = [r for r in learnt if both and r["test"]]
+
+    def entries(examples: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        stems, counts = (np.frombuffer(b"".join(r[x] for r in examples), np.uint32) for x in ("stems", "counts"))
+        return np.repeat(np.arange(len(examples)), [len(r["stems"]) // 4 for r in examples]), stems, counts
+
+    row, stem, counts = entries(indexed)
+    stems, term = np.unique(stem, return_inverse=True)
+    shared = spark.sparkContext.broadcast(stems)
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.runs) + 1, np.int64)
+        total = np.zeros(len(shared.value) + 1, np.int64)
         for batch in small_batches(batches):
-            total[:-1] += np.bincount(shared.value.count(batch.column("text"))[1], minlength=len(total) - 1)
+            total[:-1] += np.bincount(stem_counts(batch.column("text"), shared.value)[1], minlength=len(total) - 1)
             total[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
 
-    frequency = np.zeros(len(terms.runs) + 1)
-    for term, n in rows.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        frequency[term] = n
-    rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-
-    def example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found, term, counts = shared.value.count(batch.column("text"))
-            cuts = np.searchsorted(found, np.arange(batch.num_rows + 1))
-            lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x, pa.int64())) for x in (term, counts)]
-            yield pa.RecordBatch.from_arrays([batch.column("test"), batch.column("toxic"), *lists], ["test", "toxic", "terms", "counts"])
-
-    test = (F.pmod(F.xxhash64("id", F.lit(4)), F.lit(4)) == 0).alias("test")
-    learnt = examples.orderBy("id").select(test, "toxic", "text").mapInArrow(example_terms, "test boolean, toxic int, terms array<long>, counts array<long>").collect()
-    indexed = [r for r in learnt if not r["test"] and r["terms"]]
-    vectors = np.zeros((len(indexed), len(terms.runs)), np.float32)
-    for vector, r in zip(vectors, indexed):
-        vector[r["terms"]] = _weights(np.array(r["counts"]), rarity[r["terms"]])
-    index = NeighbourIndex(vectors, np.array([r["toxic"] for r in indexed], np.int64)) if indexed else None
-
-    def vote(found: np.ndarray, counts: np.ndarray) -> float:
-        return index.vote(found, _weights(counts, rarity[found])) if index and len(found) else -1.0
-
-    tests = [r for r in learnt if r["test"]] if toxic and other else []
-    votes = np.array([vote(np.array(r["terms"], np.int64), np.array(r["counts"], np.int64)) for r in tests])
-    least, scores = calibrate(votes, np.array([r["toxic"] for r in tests], np.float64))
-    model = spark.sparkContext.broadcast((terms, rarity, index, least, scores))
+    frequency = np.zeros(len(stems) + 1)
+    for number, n in rows.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        frequency[number] = n
+    worth = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    labels_of = np.array([r["toxic"] for r in indexed], np.int64)
+    index = None
+    if indexed:
+        worth = worth * _separation(row, term, counts, len(stems), labels_of)
+        index = NeighbourIndex.of_entries(row, term, _weights(row, counts, worth[term], len(indexed)), len(stems), labels_of)
+
+    least, scores = np.zeros(0), np.zeros(0)
+    if tests:
+        row, stem, counts = entries(tests)
+        known = np.isin(stem, stems)
+        row, term, counts = row[known], np.searchsorted(stems, stem[known]), counts[known]
+        votes = index.votes(row, term, _weights(row, counts, worth[term], len(tests)), len(tests)) if index else np.full(len(tests), -1.0)
+        least, scores = calibrate(votes, np.array([r["toxic"] for r in tests], np.float64))
+    model = spark.sparkContext.broadcast((stems, worth, index, least, scores))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, rarity, index, least, scores = model.value
+        stems, worth, index, least, scores = model.value
         for batch in small_batches(batches):
-            row, term, counts = terms.count(batch.column("text"))
             votes = np.full(batch.num_rows, -1.0)
-            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            for i in np.flatnonzero(np.diff(cuts)) if index else ():
-                own = slice(cuts[i], cuts[i + 1])
-                votes[i] = index.vote(term[own], _weights(counts[own], rarity[term[own]]))
+            if index:
+                row, term, counts = stem_counts(batch.column("text"), stems)
+                votes = index.votes(row, term, _weights(row, counts, worth[term], batch.num_rows), batch.num_rows)
             step = np.maximum(np.searchsorted(least, votes, side="right") - 1, 0)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores[step] if len(scores) else np.zeros(len(votes)))], ["id", "score"])
 

@@ -122,6 +122,20 @@ def test_toxicity(spark, docs):
     assert {r.score for r in score_toxicity(docs, table.limit(0)).collect()} == {0.0}
 
 
+def test_rare_toxic_wording(spark):
+    """Wording of few toxic examples, whose stem others also hold now and then, beside many in other wording."""
+    rows, common = [], words(80, 3)
+    for i in range(1500):
+        rare, chance = i % 50 == 1, i % 50 in (2, 3)
+        endings = random.Random(i).sample(["", "es", "ing", "ado", "lich"], 3)
+        extra = ["zounds"] * 3 * (i % 5 == 0) + [f"grumf{e}" for e in endings[: 3 * rare + chance]]
+        rows.append((i, " ".join(random.Random(i).choices(common, k=40) + extra), int(rare or i % 5 == 0), rare))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, rare boolean")
+    got = {r.doc_id: r.predicted for r in score_toxicity(table, table.filter("doc_id < 1000")).collect()}
+    assert sum(got[d] for d, *_, rare in rows[1000:] if rare) >= 9
+    assert sum(got[d] for d, _, toxic, _ in rows[1000:] if not toxic) <= 4
+
+
 def test_nearest_examples_are_exact():
     import numpy as np
 
