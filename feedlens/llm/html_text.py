@@ -6,6 +6,9 @@ level, of those below it. Containers are named by their path of tags and
 classes without numbers, so that the pages of one template share names. Every
 page votes for its paths, the votes are summed per host, and the text is then
 taken from the winning path. A page without that path uses its own best one.
+
+Elements named like page furniture are left out, unless the article is inside:
+layouts put such names on wrappers around the whole page, too.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ LEAVES = set("dd dt h1 h2 h3 h4 h5 h6 li p pre summary figcaption tr blockquote"
 # An element that opens ends an open one of the same kind, up to the given parents.
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "option": {"select"}}
 # Elements and class, id or role words that mark what isn't the article.
-ASIDES = set("nav footer aside form button select dialog menu head".split())
+ASIDES = set("nav footer aside button select dialog menu head".split())
 ASIDE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination pager "
@@ -53,11 +56,16 @@ ASIDE_WORDS = set(
 
 
 class Page:
-    """Blocks of text and their containers: ``blocks`` holds (container, text, linked characters)."""
+    """Blocks of text and their containers: ``blocks`` holds (container, text, linked characters).
+
+    An element that is left out by its name is a region. Its blocks are read,
+    too, and dropped at the end if the article is elsewhere.
+    """
 
     def __init__(self, source: str):
         self.parents, self.paths, self.blocks = [-1], [""], []
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, whether it is left out
+        self._regions, self._region_of = [-1], [0]  # outer region; each container's region
         self._text: list[str] = []
         self._linked = self._in_link = 0
         at = 0
@@ -68,6 +76,7 @@ class Page:
                 (self._close if found["end"] else self._start)(tag, found["attrs"])
         self._add(source[at:])
         self._flush()
+        self._drop_regions()
 
     def _add(self, text: str) -> None:
         if text and not self._open[-1][2]:
@@ -110,9 +119,12 @@ class Page:
             named = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attrs)} if attrs else {}
             words = {w.lower() for x in named.values() for w in WORD_BREAK.split(x)}
             inside = any(x[0] in ("article", "main") for x in self._open)
-            out = tag in ASIDES or tag == "header" and not inside or bool(
-                tag not in ("html", "body", "article", "main") and words & ASIDE_WORDS) or bool(attrs and HIDDEN.search(attrs))
-            if tag in BLOCKS and tag not in LEAVES:
+            region = tag == "form" or bool(tag not in ("html", "body", "article", "main") and words & ASIDE_WORDS)
+            out = tag in ASIDES or tag == "header" and not inside or bool(attrs and HIDDEN.search(attrs)) or region and tag not in BLOCKS
+            if tag in BLOCKS and (region or tag not in LEAVES):
+                if region:
+                    self._regions.append(self._region_of[container])
+                self._region_of.append(len(self._regions) - 1 if region else self._region_of[container])
                 label = ".".join([tag, *sorted({re.sub(r"\d+", "", x) for x in named.get("class", "").lower().split()} - {""})])
                 self.parents.append(container)
                 self.paths.append(f"{self.paths[container]}/{label}")
@@ -132,6 +144,30 @@ class Page:
             if self._open[i][0] in BLOCKS and tag not in BLOCKS:
                 return
 
+    def _tag(self, container: int) -> str:
+        return self.paths[container].rpartition("/")[2].partition(".")[0]
+
+    def _drop_regions(self) -> None:
+        """Drop the blocks of all regions, except of those around nearly all of the article, or of a page without one."""
+        if len(self._regions) == 1:
+            return
+        marked = [False]
+        for c in range(1, len(self.paths)):
+            marked.append(marked[self.parents[c]] or self._tag(c) in ("article", "main"))
+        any_marked = any(marked[c] and len(text) > linked for c, text, linked in self.blocks)
+        own = [0] * len(self._regions)
+        for container, text, linked in self.blocks:
+            own[self._region_of[container]] += (len(text) - linked) * (marked[container] or not any_marked)
+        below = own.copy()
+        for i in range(len(own) - 1, 0, -1):
+            below[self._regions[i]] += below[i]
+        kept, found = [True], own[0]
+        for i in range(1, len(own)):
+            kept.append(kept[self._regions[i]] and 10 * found < below[i])
+            found += own[i] * kept[i]
+        left = [kept[self._region_of[b[0]]] for b in self.blocks]
+        self.blocks = [b for b, x in zip(self.blocks, left) if x]
+
     def scores(self) -> dict[str, float]:
         """The best container's score for each path."""
         own: dict[int, float] = defaultdict(float)

@@ -102,6 +102,20 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame(odd, "page_id long, url string, html string")).count() == 4
 
 
+def test_whole_article(spark):
+    """Articles in parts keep them all, and names of page furniture on a wrapper don't drop the article inside."""
+    body = "<p>" + "The body is told at length. " * 9 + "</p>"
+    text, more = " ".join(["The body is told at length."] * 9), "<p>Some more of it.</p>"
+    menu, comments = '<nav><a href="/">Home</a></nav>', f'<div class="comments">{body * 3}</div>'
+    pages = {
+        "wrapper": (f'<div class="content has-sidebar">{menu}<article>{body}</article>{comments}</div>', text),
+        "form": (f"<form>{menu}<div class=x>{body}</div></form>", text),
+        "teasers": (f'<article>{more}</article><div class="related"><p>{text}</p></div>', "Some more of it."),
+    }
+    table = spark.createDataFrame([(i, f"http://{k}.example/", h) for i, (k, (h, _)) in enumerate(pages.items())], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {i: t for i, (_, t) in enumerate(pages.values())}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_token_counts(spark, docs):
     special = ["a<|endoftext|> b՘x  \n\n z", "日本語 テスト 123 ١٢٣", "\x1c\x85  x  y ²½", "don't DON'T we'll 12ab", None]
