@@ -108,6 +108,8 @@ def test_whole_article(spark):
     text, more = " ".join(["The body is told at length."] * 9), "<p>Some more of it.</p>"
     menu, comments = '<nav><a href="/">Home</a></nav>', f'<div class="comments">{body * 3}</div>'
     pages = {
+        "nested": (f"<article><h1>Head</h1><p>Lead</p><div class=body>{body}</div></article><p>Other", f"Head\n\nLead\n\n{text}"),
+        "sections": (f"{menu}<div class=a>{body}</div><div class=b>{more}</div>", f"{text}\n\nSome more of it."),
         "wrapper": (f'<div class="content has-sidebar">{menu}<article>{body}</article>{comments}</div>', text),
         "form": (f"<form>{menu}<div class=x>{body}</div></form>", text),
         "teasers": (f'<article>{more}</article><div class="related"><p>{text}</p></div>', "Some more of it."),
