@@ -10,7 +10,8 @@ passes read the texts:
 2. Windows estimated as repeating are grouped exactly by their 64-bit hash to
    find the smallest id that holds each. A task first settles the windows it
    sees more than once by itself and passes on one holder, so a passage
-   shared by a third of all documents costs one entry per batch.
+   shared by a third of all documents costs one entry per batch there. The
+   settled windows are dealt by document, so no task gets all of a passage.
 3. Covered words are cut from each text.
 
 The sketch has a fixed size (``2 * 2**sketch_bits`` bits are broadcast). On
@@ -34,6 +35,7 @@ from feedlens.llm.words import (
 ROW_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 INNER_WORDS = 4
 RANGE_BITS = 16
+DOCUMENT_BITS = 24
 RANGE_BYTES = (1 << RANGE_BITS) // 8
 
 
@@ -172,7 +174,8 @@ def _repeating_windows(window: int, bits: int, sketch, part_bits: int):
             later = _later_holders(hashes, ids)
             yield _pack(part[~later], hashes[~later], ids[~later], keys[~later], starts[~later])
             if later.any():
-                yield _pack(part[later], None, ids[later], keys[later], starts[later])
+                by_document = -1 - (mix(keys[later].astype(np.uint64) ^ mix(ids[later].astype(np.uint64))) >> np.uint64(64 - DOCUMENT_BITS)).astype(np.int64)
+                yield _pack(by_document, None, ids[later], keys[later], starts[later])
     return run
 
 

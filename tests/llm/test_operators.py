@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from feedlens.llm.fingerprints import PrefixHashes, edited, fingerprint_document
 from feedlens.llm.html_text import extract_main_text
 from feedlens.llm.mixing import fit_budget, mix_sources, source_targets
 from feedlens.llm.near_duplicates import near_duplicate_classes
-from feedlens.llm.passages import remove_repeated_passages
+from feedlens.llm.passages import _repeating_windows, remove_repeated_passages
 from feedlens.llm.surrogates import replace_personal_data
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.toxicity import BLOCK, NEIGHBOURS, NeighbourIndex, score_toxicity
@@ -65,6 +66,20 @@ def test_repeated_passages(docs, odd_ids):
     assert remove_repeated_passages(odd_ids, sketch_bits=20).count() == odd_ids.count()
 
 
+def test_copies_of_a_passage_are_dealt_by_document():
+    import numpy as np
+    import pyarrow as pa
+
+    texts = [" ".join(words(100, 1))] * 400
+    batch = pa.RecordBatch.from_pydict({"id": range(400), "row_key": [i * 7919 for i in range(400)], "text": texts})
+    full = SimpleNamespace(value=np.full((2, (1 << 20) // 8), 255, np.uint8))  # every window counts as repeating
+    sizes = Counter()
+    for found in _repeating_windows(50, 20, full, 12)(iter([batch])):
+        for part, ids in zip(found.column("part").to_pylist(), found.column("ids").to_pylist()):
+            sizes[part] += len(ids) // 8
+    assert sum(sizes.values()) == 400 * 51 and max(sizes.values()) <= 400
+
+
 def test_near_duplicates(spark, docs, odd_ids):
     base = words(100, 6)
     near = [" ".join(words(1, 50 + i) + base[:p] + words(k, 90 + i) + base[p + k :]) for i, (p, k) in enumerate([(5, 1), (9, 4), (30, 9), (50, 12), (0, 20)] * 3)]
