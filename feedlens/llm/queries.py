@@ -1,18 +1,25 @@
 """The operators of this package over a folder of Parquet tables.
 
 Every function takes a session and a folder that holds ``documents.parquet``,
-``pages.parquet``, ``labels.parquet`` and ``benchmark.parquet`` (files or
-folders of part files) and returns a DataFrame.
+``pages.parquet``, ``labels.parquet``, ``benchmark.parquet`` and
+``embeddings.parquet`` (files or folders of part files) and returns a
+DataFrame; ``formatted_conversations`` takes the table itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.chat import format_reply_trees, read_turns, replies_in_order, unescape
+from feedlens.llm.clusters import cluster_vectors
 from feedlens.llm.contamination import find_benchmark_copies
+from feedlens.llm.filter_audit import audit_filters, document_failures
 from feedlens.llm.fingerprints import fingerprint_documents
 from feedlens.llm.html_text import extract_main_text
 from feedlens.llm.mixing import mix_sources
@@ -91,3 +98,32 @@ def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return replace_personal_data(read_table(spark, sf_dir, "documents"), surrogate_key(spark)).select("doc_id", "text", "n_replaced")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order, and each one's share of all removals."""
+    return audit_filters(document_failures(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "labels"))
+
+
+def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for conv_id, text, spans in zip(batch["conv_id"], batch["text"], batch["loss_spans"]):
+            turns = read_turns(text)
+            learnt = "".join(unescape(text[span["start"]:span["end"]]) for span in spans)
+            whole = "".join(f"{role}\n{said}\n" for role, said in turns)
+            digests = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, learnt)]
+            rows.append((conv_id, len(turns), digests[0], len(learnt), digests[1], len(text)))
+        yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: their turns, and the text a model would learn from, as digests."""
+    formatted = format_reply_trees(replies_in_order(turns)).select("conv_id", "text", "loss_spans")
+    return formatted.mapInPandas(
+        _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid and the clusters' inertia."""
+    return cluster_vectors(read_table(spark, sf_dir, "embeddings"))
