@@ -10,21 +10,23 @@ FREQUENT_ONE_IN = 1000
 SPREAD = 64
 
 
-def frequent_keys(counts: DataFrame, key: str, total: int, count: str = "n") -> DataFrame:
+def frequent_keys(counts: DataFrame, key: list[str], total: int, count: str = "n") -> DataFrame:
     """The keys that hold more than a thousandth of ``total`` rows, given the number of rows per key."""
-    return counts.filter(F.col(count) > max(total / FREQUENT_ONE_IN, 1)).select(key)
+    return counts.filter(F.col(count) > max(total / FREQUENT_ONE_IN, 1)).select(*key)
 
 
-def join_to_one(many: DataFrame, one: DataFrame, key: str, frequent: DataFrame, how: str = "inner", spread: int = SPREAD) -> DataFrame:
+def join_to_one(many: DataFrame, one: DataFrame, key: list[str], frequent: DataFrame, how: str = "inner", spread: int = SPREAD) -> DataFrame:
     """Join ``many`` rows per key to ``one`` row per key; ``how`` is inner or left.
 
     Rows of a frequent key are dealt to ``spread`` tasks, and its one row is
     copied to each. ``frequent`` comes from :func:`frequent_keys`, which bounds
-    its size, so it is broadcast.
+    its size, so it is broadcast; without any it is a plain join.
     """
-    marked = F.broadcast(frequent.select(F.col(key), F.lit(True).alias("_frequent")))
+    if frequent.isEmpty():
+        return many.join(one, key, how)
+    marked = F.broadcast(frequent.select(*key, F.lit(True).alias("_frequent")))
     slot = F.when(F.col("_frequent"), F.pmod(F.xxhash64(*many.columns), F.lit(spread)).cast("int")).otherwise(0)
     slots = F.when(F.col("_frequent"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
     dealt = many.join(marked, key, "left").withColumn("_slot", slot).drop("_frequent")
     copies = one.join(marked, key, "left").withColumn("_slot", F.explode(slots)).drop("_frequent")
-    return dealt.join(copies, [key, "_slot"], how).drop("_slot")
+    return dealt.join(copies, [*key, "_slot"], how).drop("_slot")
