@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -57,76 +58,91 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def replies_in_order(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn") -> DataFrame:
-    """Turns of plain conversations as messages that each reply to the one before.
+def replies_in_order(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plain conversations as reply trees: each turn answers the one before it.
 
-    Adds ``message_id`` and ``parent_id``. Rows are ordered by ``turn``, null
-    last; rows with the same turn by role, then text, so repeats all stay.
+    ``turns`` has conv_id, turn, role and text. Returns the messages and the
+    replies that :func:`format_reply_trees` takes. Null turns come last.
     """
-    order = Window.partitionBy(conversation).orderBy(F.col(turn).asc_nulls_last(), "role", "text")
-    name = F.coalesce(F.col(conversation).cast("string"), F.lit("?"))
-    numbered = turns.withColumn("_n", F.row_number().over(order))
-    return numbered.withColumn("message_id", F.concat_ws(":", name, "_n")).withColumn(
-        "parent_id", F.when(F.col("_n") > 1, F.concat_ws(":", name, F.col("_n") - 1))).drop("_n")
+    messages = turns.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("message_id"), "role", "text")
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    return messages, messages.select("conv_id", "message_id").distinct().withColumn("parent_id", before).withColumn("score", F.lit(0.0))
 
 
-STEP = "id string, up string, top string, steps long, total double"
+NODE = ["thread", "id"]
 
 
-def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """Tables of every message's ancestor 1, 2, 4, ... steps up (``up``), until none has one.
+def _rows_per(df: DataFrame, key: list[str]) -> DataFrame:
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
 
-    ``top`` is the last message before ``up``, ``steps`` how many there are
-    up to it, and ``total`` their scores. In the last table ``top`` is the root.
+
+def _ancestors(replies: DataFrame) -> list[DataFrame]:
+    """Tables of messages with their ancestor (``up``) 1, 2, 4, ... steps above, each of those that had one in the table before.
+
+    ``top`` is the last message before ``up``, ``steps`` how many there are up
+    to it and ``total`` their scores. Without ``up``, ``top`` is the root.
     """
-    spark = messages.sparkSession
-    known = messages.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
-    counts = messages.groupBy("parent").agg(F.count(F.lit(1)).alias("n"))
-    total = messages.count()
-    linked = join_to_one(messages.filter("parent IS NOT NULL"), known, "parent", frequent_keys(counts, "parent", total), "left")
-    level = linked.select("id", F.when(F.col("known"), F.col("parent")).alias("up"), "score").unionByName(
-        messages.filter("parent IS NULL").select("id", F.lit(None).cast("string").alias("up"), "score")
-    ).select("id", "up", F.col("id").alias("top"), F.lit(1).cast("long").alias("steps"), F.col("score").alias("total"))
-    levels = []
+    spark, total = replies.sparkSession, replies.count()
+    answers = replies.filter("parent IS NOT NULL").select("thread", "id", F.col("parent").alias("up"), "score")
+    known = replies.select("thread", F.col("id").alias("up"), F.lit(True).alias("known")).hint("merge")
+    frequent = frequent_keys(_rows_per(answers, ["thread", "up"]), ["thread", "up"], total)
+    linked = join_to_one(answers, known, ["thread", "up"], frequent, "left").withColumn("up", F.when(F.col("known"), F.col("up")))
+    roots = replies.filter("parent IS NULL").select("thread", "id", F.lit(None).cast(replies.schema["id"].dataType).alias("up"), "score")
+    level = linked.select(*roots.columns).unionByName(roots).select(
+        "thread", "id", "up", F.col("id").alias("top"), F.lit(1).alias("steps"), F.col("score").alias("total"))
+    levels, schema = [], level.schema
     while True:
         path = fresh_dir(spark, "reply-paths")
         level.write.parquet(path)
-        table = spark.read.schema(STEP).parquet(path)
-        levels.append(table)
-        waiting = table.filter("up IS NOT NULL")
+        levels.append(spark.read.schema(schema).parquet(path))
+        waiting = levels[-1].filter("up IS NOT NULL")
         # Replies that go round in a circle never reach a root; no path is longer than the table.
         if waiting.isEmpty() or 2 ** (len(levels) - 1) > total:
             return levels
-        counts = waiting.groupBy("up").agg(F.count(F.lit(1)).alias("n"))
-        upper = table.select(F.col("id").alias("up"), *[F.col(c).alias(f"{c}2") for c in ("up", "top", "steps", "total")])
-        joined = join_to_one(waiting, upper, "up", frequent_keys(counts, "up", total))
-        level = joined.select(
-            "id", F.col("up2").alias("up"), F.col("top2").alias("top"), (F.col("steps") + F.col("steps2")).alias("steps"),
-            (F.col("total") + F.col("total2")).alias("total"),
-        ).unionByName(table.filter("up IS NULL"))
+        upper = reduce(DataFrame.unionByName, [levels[-1], *[table.filter("up IS NULL") for table in levels[:-1]]]).select(
+            "thread", F.col("id").alias("up"), *[F.col(c).alias(f"next_{c}") for c in ("up", "top", "steps", "total")]).hint("merge")
+        frequent = frequent_keys(_rows_per(waiting, ["thread", "up"]), ["thread", "up"], total)
+        level = join_to_one(waiting, upper, ["thread", "up"], frequent).select(
+            *NODE, F.col("next_up").alias("up"), F.col("next_top").alias("top"), (F.col("steps") + F.col("next_steps")).alias("steps"),
+            (F.col("total") + F.col("next_total")).alias("total"))
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on the best root-to-leaf paths of every tree: leaf, id, above, branch.
+def best_branches(replies: DataFrame, branches: int = 1) -> DataFrame:
+    """The messages on the best root-to-leaf paths of every tree: thread, id, leaf, above, branch.
 
-    ``messages`` has id, parent and score. ``above`` counts the messages between
-    one and its leaf; ``branch`` ranks the tree's paths by mean score, equal ones
-    by length, then leaf id.
+    ``replies`` has thread, id, parent and score. ``above`` counts the messages
+    between one and its leaf; ``branch`` ranks the tree's paths by mean score,
+    equal ones by length, then leaf id.
     """
-    levels = _ancestors(messages)
-    parents = messages.select(F.col("parent").alias("id")).filter("id IS NOT NULL").distinct()
-    paths = levels[-1].filter("up IS NULL").join(parents, "id", "left_anti")
-    rank = Window.partitionBy("top").orderBy((F.col("total") / F.col("steps")).desc(), F.col("steps").desc(), "id")
+    levels = _ancestors(replies)
+    ended = reduce(DataFrame.unionByName, [table.filter("up IS NULL") for table in levels])
+    parents = replies.filter("parent IS NOT NULL").select("thread", F.col("parent").alias("id")).distinct()
+    paths = ended.join(parents.hint("merge"), NODE, "left_anti")
+    rank = Window.partitionBy("thread", "top").orderBy((F.col("total") / F.col("steps")).desc(), F.col("steps").desc(), "id")
     chosen = paths.withColumn("branch", F.row_number().over(rank)).filter(F.col("branch") <= branches)
-    on_path = chosen.select(F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("above"), "branch")
+    on_path = chosen.select(*NODE, F.col("id").alias("leaf"), F.lit(0).alias("above"), "branch")
     # Any distance is a sum of different powers of two, so going up by each in turn meets every ancestor once.
     for power in reversed(range(len(levels) - 1)):
-        up = levels[power].filter("up IS NOT NULL").select("id", "up")
-        higher = on_path.join(up, "id").select("leaf", F.col("up").alias("id"), (F.col("above") + 2**power).alias("above"), "branch")
-        on_path = on_path.unionByName(higher)
+        up = levels[power].filter("up IS NOT NULL").select(*NODE, "up")
+        both = F.array(F.struct("id", "above"), F.struct(F.col("up").alias("id"), (F.col("above") + 2**power).alias("above")))
+        on_path = on_path.join(up.hint("merge"), NODE, "left").select("thread", "leaf", "branch", F.inline(both)).filter("id IS NOT NULL")
     return on_path
 
 
+def _gather(messages: DataFrame, on_path: DataFrame, together: list[str]) -> DataFrame:
+    """The turns of every chosen path in order: thread, leaf, branch, turns.
+
+    ``together`` says what is brought into one task first. By thread, texts
+    move once; by message, they move once more to their path.
+    """
+    place = F.struct("leaf", "branch", (-F.col("above")).alias("place"))
+    said = messages.select(*NODE, F.struct("role", "text").alias("said"))
+    both = said.unionByName(on_path.select(*NODE, place.alias("place")), allowMissingColumns=True).repartition(*together)
+    by_message = both.groupBy(*NODE).agg(F.collect_list("place").alias("places"), F.collect_list("said").alias("said"))
+    turns = by_message.select("thread", "said", F.inline("places")).select("thread", "leaf", "branch", "place", F.inline("said"))
+    return turns.groupBy("thread", "leaf", "branch").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+
+
 FORMATTED = "text string, n_turns long, loss_spans array<struct<start:long,end:long>>"
 
 
@@ -138,29 +154,33 @@ def _format(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             loss_spans=[[{"start": a, "end": b} for a, b in spans] for _, spans in texts])
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1, keep: str = "conv_id", score_col: str | None = None) -> DataFrame:
+def format_reply_trees(messages: DataFrame, replies: DataFrame, branches: int = 1, thread_col: str = "conv_id") -> DataFrame:
     """The best ``branches`` conversations of every reply tree, one row each.
 
-    ``messages`` has ``message_id``, ``parent_id``, ``role``, ``text`` and the
-    column ``keep``, which is returned as its leaf has it. ``score_col`` rates
-    messages (null: 0); without it all are alike, so the longest path wins.
+    ``messages`` has the thread, ``message_id``, ``role`` and ``text``;
+    ``replies`` has the thread, ``message_id``, ``parent_id`` and ``score``
+    (null: 0), one row per message. Ids need to be unique within a thread only.
     A message whose parent is missing is a root. Null roles and texts are empty.
-    Of rows that repeat an id one stays. Messages with a null id, and replies that
-    go round in a circle, belong to no path.
+    Message rows that share an id stand together, ordered by role and text. Of
+    replies that repeat an id one counts. Rows with a null thread or id, and
+    replies that go round in a circle, belong to no path.
 
-    Columns: ``keep``, ``branch``, ``text``, ``n_turns`` and ``loss_spans``, the
+    Columns: the thread, ``branch``, ``text``, ``n_turns`` and ``loss_spans``, the
     parts of the text that a model should learn from: what assistants say.
     """
-    spark, path = messages.sparkSession, fresh_dir(messages.sparkSession, "reply-messages")
-    score = F.coalesce(F.col(score_col).cast("double"), F.lit(0.0)) if score_col else F.lit(0.0)
-    fields = {"id": F.col("message_id").cast("string"), "parent": F.col("parent_id").cast("string"), "score": score,
-              "role": F.col("role"), "text": F.col("text"), "kept": F.col(keep)}
-    rows = messages.select(*[value.alias(name) for name, value in fields.items()]).filter("id IS NOT NULL")
-    rows.groupBy("id").agg(F.min(F.struct(*list(fields)[1:])).alias("row")).select("id", "row.*").write.parquet(path)
-    saved = spark.read.parquet(path)
-    on_path = best_branches(saved.select("id", "parent", "score"), branches)
-    turns = on_path.join(saved.select("id", "role", "text", "kept"), "id").groupBy("leaf").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("above")).alias("place"), "role", "text"))).alias("turns"),
-        F.first("branch").alias("branch"), F.max(F.when(F.col("above") == 0, F.col("kept"))).alias("kept"))
-    kept_type = saved.schema["kept"].dataType.simpleString()
-    return turns.select("kept", "branch", "turns").mapInPandas(_format, f"kept {kept_type}, branch int, {FORMATTED}").withColumnRenamed("kept", keep)
+    spark, path = messages.sparkSession, fresh_dir(messages.sparkSession, "replies")
+    keyed = replies.select(F.col(thread_col).alias("thread"), F.col("message_id").alias("id"), F.col("parent_id").alias("parent"),
+                           F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).filter("thread IS NOT NULL AND id IS NOT NULL")
+    keyed.groupBy(*NODE).agg(F.min(F.struct("parent", "score")).alias("row")).select(*NODE, "row.*").write.parquet(path)
+    saved = spark.read.schema(keyed.schema).parquet(path)
+    on_path = best_branches(saved, branches)
+    said = messages.select(F.col(thread_col).alias("thread"), F.col("message_id").alias("id"), "role", "text")
+    large = frequent_keys(_rows_per(saved, ["thread"]), ["thread"], saved.count())
+    if large.isEmpty():
+        turns = _gather(said, on_path, ["thread"])
+    else:
+        large = F.broadcast(large)
+        turns = _gather(said.join(large, "thread", "left_anti"), on_path.join(large, "thread", "left_anti"), ["thread"]).unionByName(
+            _gather(said.join(large, "thread", "left_semi"), on_path.join(large, "thread", "left_semi"), NODE))
+    kind = saved.schema["thread"].dataType.simpleString()
+    return turns.select("thread", "branch", "turns").mapInPandas(_format, f"thread {kind}, branch int, {FORMATTED}").withColumnRenamed("thread", thread_col)

@@ -119,7 +119,7 @@ def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: their turns, and the text a model would learn from, as digests."""
-    formatted = format_reply_trees(replies_in_order(turns)).select("conv_id", "text", "loss_spans")
+    formatted = format_reply_trees(*replies_in_order(turns)).select("conv_id", "text", "loss_spans")
     return formatted.mapInPandas(
         _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
