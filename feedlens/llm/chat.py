@@ -120,13 +120,20 @@ def best_branches(replies: DataFrame, branches: int = 1) -> DataFrame:
     paths = ended.join(parents.hint("merge"), NODE, "left_anti")
     rank = Window.partitionBy("thread", "top").orderBy((F.col("total") / F.col("steps")).desc(), F.col("steps").desc(), "id")
     chosen = paths.withColumn("branch", F.row_number().over(rank)).filter(F.col("branch") <= branches)
-    on_path = chosen.select(*NODE, F.col("id").alias("leaf"), F.lit(0).alias("above"), "branch")
+    spark, found = replies.sparkSession, []
+
+    def keep(members: DataFrame) -> None:
+        path = fresh_dir(spark, "reply-branches")
+        members.write.parquet(path)
+        found.append(spark.read.schema(members.schema).parquet(path))
+
+    keep(chosen.select(*NODE, F.col("id").alias("leaf"), F.lit(0).alias("above"), "branch"))
     # Any distance is a sum of different powers of two, so going up by each in turn meets every ancestor once.
     for power in reversed(range(len(levels) - 1)):
-        up = levels[power].filter("up IS NOT NULL").select(*NODE, "up")
-        both = F.array(F.struct("id", "above"), F.struct(F.col("up").alias("id"), (F.col("above") + 2**power).alias("above")))
-        on_path = on_path.join(up.hint("merge"), NODE, "left").select("thread", "leaf", "branch", F.inline(both)).filter("id IS NOT NULL")
-    return on_path
+        up = levels[power].filter("up IS NOT NULL").select(*NODE, "up").hint("merge")
+        higher = reduce(DataFrame.unionByName, found).join(up, NODE)
+        keep(higher.select("thread", F.col("up").alias("id"), "leaf", (F.col("above") + 2**power).alias("above"), "branch"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _gather(messages: DataFrame, on_path: DataFrame, together: list[str]) -> DataFrame:
