@@ -1,4 +1,4 @@
-"""Retweet-graph analytics: PageRank and connected components.
+"""Retweet-graph analytics: PageRank, connected components and triangles.
 
 Nodes are every account that posted an accepted post and every known
 retweeted account; an edge u -> v counts u's accepted retweets of v.
@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlens.operators.joins import frequent_keys, join_to_one
 from feedlens.session import ensure_checkpoint_dir, saved
 
 
@@ -148,3 +149,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (the smallest node id of its connected component), for every row of ``nodes``."""
     linked = star_components(edges.select("src", "dst"))
     return nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def triangles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """How closely each node's neighbours are linked: node, n_neighbours, n_triangles, clustering.
+
+    ``clustering`` is the share of a node's pairs of neighbours that are
+    neighbours too, NULL below two neighbours. Direction, repeats and loops of
+    ``edges`` (src, dst) don't matter.
+
+    Each edge is directed to the end with more neighbours. However popular a
+    node, at most about the square root of twice the number of edges then leave
+    it, which bounds the pairs to look up.
+    """
+    links = saved(edges.filter("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = saved(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n")))
+    popular = frequent_keys(degrees, ["node"], 2 * links.count())
+    ranked = links
+    for end in ("a", "b"):
+        rank = degrees.select(F.col("node").alias(end), F.struct("n", "node").alias(f"{end}_rank"))
+        ranked = join_to_one(ranked, rank, [end], popular.withColumnRenamed("node", end))
+    low, high = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
+    directed = saved(ranked.select(low["node"].alias("low"), high["node"].alias("high"), high.alias("rank")))
+    pairs = directed.alias("x").join(directed.alias("y"), (F.col("x.low") == F.col("y.low")) & (F.col("x.rank") < F.col("y.rank"))).select(
+        F.col("x.low").alias("corner"), F.col("x.high").alias("low"), F.col("y.high").alias("high"))
+    closed = pairs.join(directed.select("low", "high"), ["low", "high"])
+    corners = closed.select(F.explode(F.array("corner", "low", "high")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("t"))
+    counted = nodes.join(degrees, "node", "left").join(corners, "node", "left").select(
+        "node", F.coalesce("n", F.lit(0)).cast("long").alias("n_neighbours"), F.coalesce("t", F.lit(0)).cast("long").alias("n_triangles"))
+    n = F.col("n_neighbours").cast("double")
+    return counted.withColumn("clustering", F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)))

@@ -1,6 +1,6 @@
-"""Accounts over time: versions of their profile and sessions of activity.
+"""Accounts over time: versions of their profile, sessions of activity, and reach when retweeted.
 
-Both follow an account's posts in time order. One account can write a large
+All follow an account's posts in time order. One account can write a large
 share of a dump, so its posts are ordered within slots of time, each by a task
 of its own. Per account, only a few rows of each slot are then put in order.
 """
@@ -64,3 +64,28 @@ def posting_sessions(posts: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     sessions = runs.select("user_id", "run", F.max("opens").over(across).alias("start_ms"))
     per_post = placed.join(sessions, ["user_id", "run"]).groupBy("user_id", "start_ms", "post_id").agg(F.max("timestamp_ms").alias("last"))
     return per_post.groupBy("user_id", "start_ms").agg(F.max("last").alias("end_ms"), F.count(F.lit(1)).alias("n_posts"))
+
+
+def reach_at_retweet(posts: DataFrame, order: tuple[str, ...] = ("source_file", "line_no", "line_id")) -> DataFrame:
+    """The original author's follower count at the moment of every retweet.
+
+    Columns: line_id, post_id, retweeted_user_id, timestamp_ms,
+    author_followers, observed_ms. An author is observed by the posts they
+    write. The latest observation up to the retweet counts, of several at one
+    moment the last in ``order``; both columns are NULL if there is none.
+    """
+    seen = F.struct("followers_count", F.col("timestamp_ms").alias("observed_ms"))
+    observed = posts.select(
+        F.col("user_id").alias("author"), "timestamp_ms", F.struct(*order).alias("place"), seen.alias("seen"), F.lit(False).alias("asks"))
+    retweets = posts.filter(F.col("is_retweet") & (F.col("retweeted_user_id") != 0)).select(
+        F.col("retweeted_user_id").alias("author"), "timestamp_ms", F.lit(True).alias("asks"), "line_id", "post_id")
+    events = saved(observed.unionByName(retweets, allowMissingColumns=True)).withColumn("slot", F.expr(SLOT))
+    # What is known of an author when a slot starts enters it as one more row. So a slot needs none of those before it.
+    latest = events.groupBy("author", "slot").agg(F.max_by("seen", F.when(~F.col("asks"), F.struct("timestamp_ms", "place"))).alias("latest"))
+    before = Window.partitionBy("author").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select("author", "slot", F.last("latest", ignorenulls=True).over(before).alias("seen"), F.lit(False).alias("asks"))
+    so_far = Window.partitionBy("author", "slot").orderBy(F.col("timestamp_ms").asc_nulls_first(), "asks", "place").rowsBetween(Window.unboundedPreceding, 0)
+    known = events.unionByName(carried.filter("seen IS NOT NULL"), allowMissingColumns=True).withColumn("known", F.last("seen", ignorenulls=True).over(so_far))
+    return known.filter("asks").select(
+        "line_id", "post_id", F.col("author").alias("retweeted_user_id"), "timestamp_ms",
+        F.col("known.followers_count").alias("author_followers"), "known.observed_ms")

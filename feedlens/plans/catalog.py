@@ -15,7 +15,7 @@ from feedlens.operators import audit as A
 from feedlens.operators import languages as L
 from feedlens.operators import lookup as K
 from feedlens.operators.dedupe import first_per_post
-from feedlens.operators.history import posting_sessions as _posting_sessions, profile_history
+from feedlens.operators.history import posting_sessions as _posting_sessions, profile_history, reach_at_retweet
 from feedlens.operators.parse import accepted_posts, parse_feed_lines, parse_lines
 from feedlens.operators.phrases import frequent_word_pairs, trending_hashtags
 from feedlens.operators.stats import count_by, ranked, undetermined_share
@@ -323,6 +323,11 @@ def posting_sessions(spark: SparkSession, base: str) -> DataFrame:
     return _posting_sessions(_posts(spark, base))
 
 
+def retweet_reach_at_time(spark: SparkSession, base: str) -> DataFrame:
+    """line_id, post_id, retweeted_user_id, timestamp_ms, author_followers, observed_ms: each retweet with its author's reach then."""
+    return reach_at_retweet(_posts(spark, base))
+
+
 # Sketches and samples
 
 
@@ -362,6 +367,24 @@ def sample_posts_per_language(spark: SparkSession, base: str) -> DataFrame:
     return sample_per_group(named, "language", "line_id", k=100, seed=7)
 
 
+def follower_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """day, language, n_posts, median_followers, p99_followers, from one stored summary per day and language."""
+    from feedlens.operators.summaries import follower_quantiles as quantiles, follower_summaries
+
+    path = fresh_dir(spark, "follower-summaries")
+    follower_summaries(_named(spark, base)).write.parquet(path)
+    return quantiles(spark.read.schema("day DATE, language STRING, summary BINARY").parquet(path))
+
+
+def audience_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """language_a, language_b, est_shared, est_either: accounts that every two languages share."""
+    from feedlens.operators.summaries import audience_overlap as overlap, audience_summaries
+
+    path = fresh_dir(spark, "audience-summaries")
+    audience_summaries(_named(spark, base)).write.parquet(path)
+    return overlap(spark.read.schema("language STRING, accounts BINARY").parquet(path))
+
+
 # Retweet graph and text models
 
 
@@ -383,6 +406,21 @@ def retweet_components(spark: SparkSession, base: str) -> DataFrame:
     return comps.select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))
 
 
+def retweet_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, n_neighbours, n_triangles, clustering: how closely an account's retweet neighbours are linked."""
+    from feedlens.operators.graph import retweet_edges, retweet_nodes, triangles
+
+    posts = _posts(spark, base).select("user_id", "is_retweet", "retweeted_user_id")
+    return triangles(retweet_nodes(posts), retweet_edges(posts)).withColumnRenamed("node", "user_id")
+
+
+def similar_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, rank, similar_user_id, n_shared, similarity: the ten accounts most alike by who retweets them."""
+    from feedlens.operators.audiences import similar_accounts as most_alike
+
+    return most_alike(_posts(spark, base).select("user_id", "is_retweet", "retweeted_user_id"))
+
+
 def language_identification(spark: SparkSession, base: str) -> DataFrame:
     """line_id, heldout, predicted_lang; writes the held-out accuracy report."""
     from feedlens.operators.langid import heldout_accuracy, identify_languages
