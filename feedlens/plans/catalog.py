@@ -303,6 +303,19 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     return profile_aggregates(_posts(spark, base)).select(*I.PROFILE_COLUMNS)
 
 
+def posts_seen_before(spark: SparkSession, base: str, first_files: int = 24) -> DataFrame:
+    """source_file, post_id, first_file, n_lines: posts that earlier dump files already held.
+
+    The first files are recorded, then all others are checked against the record.
+    """
+    from feedlens.plans import seen
+
+    store, lines = fresh_dir(spark, "seen-posts"), T.feed_lines(spark, base)
+    seen.record_new_files(spark, lines, store, first_files)
+    seen.record_new_files(spark, lines, store)
+    return seen.read_repeats(spark, store)
+
+
 def top_users_by_posts(spark: SparkSession, base: str) -> DataFrame:
     """rank, user_id, n_posts, share: the ten heaviest posters, which expose skew."""
     return _top_users(_posts(spark, base), 10)

@@ -51,7 +51,8 @@ def named(deliveries: DataFrame, names: DataFrame) -> DataFrame:
     return attach_names(posts, dedupe_lookup(names))
 
 
-def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str, once: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str, once: bool) -> StreamingQuery:
+    """Start a job that hands every micro-batch to ``sink``; with ``once`` it stops when the queue is drained."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
@@ -131,7 +132,7 @@ def run_snapshot_job(
 
     ``shape`` turns the whole current result into the rows to record, such as a ranking.
     """
-    return _run(stream, f"{store}/checkpoint", lambda df, bid: write_batch_once(shape(df), f"{store}/result", bid), "complete", once)
+    return run_batches(stream, f"{store}/checkpoint", lambda df, bid: write_batch_once(shape(df), f"{store}/result", bid), "complete", once)
 
 
 def run_update_job(stream: DataFrame, store: str, once: bool = True, keys: list[str] | None = None,
@@ -151,7 +152,7 @@ def run_update_job(stream: DataFrame, store: str, once: bool = True, keys: list[
             if table is not None:
                 write_batch_once(table, f"{store}/snapshots", batch_id)
 
-    return _run(stream, f"{store}/checkpoint", sink, "update", once)
+    return run_batches(stream, f"{store}/checkpoint", sink, "update", once)
 
 
 def _current_rows(spark: SparkSession, store: str, keys: list[str]) -> DataFrame | None:
@@ -247,7 +248,7 @@ def run_dedupe(deliveries: DataFrame, store: str, once: bool = True) -> Streamin
         )
         write_batch_once(new, out, batch_id)
 
-    return _run(first_deliveries_stream(deliveries), f"{store}/checkpoint", emit, "update", once)
+    return run_batches(first_deliveries_stream(deliveries), f"{store}/checkpoint", emit, "update", once)
 
 
 def profile_updates_stream(deliveries: DataFrame) -> DataFrame:
