@@ -116,7 +116,8 @@ def star_components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014): each
     step links nodes to the smallest neighbour they know of, until every
     component is a star around its smallest node. The number of rounds grows
-    with the logarithm of the component size, also for long chains. ``edges``
+    with the logarithm of the component size, also for long chains. The edges
+    of a hub are spread over tasks. ``edges``
     has the columns src and dst; direction, repeats and loops don't matter.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -127,9 +128,10 @@ def star_components(edges: DataFrame) -> DataFrame:
     )
     while before["edges"]:
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"))
+        smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("root"), F.count(F.lit(1)).alias("n"))
+        hubs = frequent_keys(smallest, ["src"], 2 * before["edges"])
         large = (
-            both.filter("dst > src").join(smallest, "src")
+            join_to_one(both.filter("dst > src"), smallest.drop("n"), ["src"], hubs)
             .select(F.col("dst").alias("src"), F.col("root").alias("dst")).distinct()
         )
         smallest = large.groupBy("src").agg(F.min("dst").alias("root"))

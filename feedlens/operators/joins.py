@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 # A key is frequent if more than one row in this many holds it, so there are fewer frequent keys than this.
 FREQUENT_ONE_IN = 1000
+# Fewer rows than this never make a key frequent: one task handles them at once.
+FEW = 1000
 SPREAD = 64
 
 
 def frequent_keys(counts: DataFrame, key: list[str], total: int, count: str = "n") -> DataFrame:
     """The keys that hold more than a thousandth of ``total`` rows, given the number of rows per key."""
-    return counts.filter(F.col(count) > max(total / FREQUENT_ONE_IN, 1)).select(*key)
+    return counts.filter(F.col(count) > max(total / FREQUENT_ONE_IN, FEW)).select(*key)
 
 
 def join_to_one(many: DataFrame, one: DataFrame, key: list[str], frequent: DataFrame, how: str = "inner", spread: int = SPREAD) -> DataFrame:

@@ -32,7 +32,8 @@ def retweets(seed):
 
 
 @pytest.mark.parametrize("few", [1, 4, 256])
-def test_ten_most_similar(spark, few):
+def test_ten_most_similar(spark, few, monkeypatch):
+    monkeypatch.setattr("feedlens.operators.joins.FEW", few)  # with few frequent keys and with many
     rows = retweets(few)
     got = similar_accounts(spark.createDataFrame(rows, POSTS), top=4, few=few).collect()
     assert sorted(map(tuple, got)) == plain_similar(rows, 4)
