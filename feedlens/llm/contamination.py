@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from feedlens.llm.words import bound_batches, hash_words, row_of, row_spans, small_batches
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Chinese and Japanese. Each counts as a word.
+UNSPACED = r"([\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 FILTER_BITS = 22
 AT_ONCE = 256
 
@@ -148,20 +150,30 @@ def find_benchmark_copies(
     """``id_col``, ``item_col`` and ``similarity`` for every document that holds at least ``least_share`` of an item.
 
     ``similarity`` is the alignment score over the score of a full copy. A-Z
-    is lower-cased. Null and empty texts match nothing, nor do items shorter
-    than ``ngram`` words. Repeated items are each reported. Rows that share an
-    id are reported as one document, rows with a null id under a null id.
+    is lower-cased. Null and empty texts match nothing. Items shorter than
+    ``ngram`` words are found only as full copies. Repeated items are each
+    reported. Rows that share an id are reported as one document, rows with a
+    null id under a null id.
     """
     bound_batches(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).filter("text IS NOT NULL")
-    found, block, size = [], [], 0
-    for item in items.toLocalIterator():
+    rows, items = (
+        df.select(F.col(key).cast("long").alias("id"), F.regexp_replace(text, UNSPACED, " $1 ").alias("text"))
+        for df, key, text in ((docs, id_col, text_col), (benchmark, item_col, item_text_col)))
+    size = F.size(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)")))
+    found, blocks = [], {length: ([], 0) for length in range(1, ngram + 1)}
+
+    def search(length: int) -> None:
+        found.append(_search(rows, blocks[length][0], length, stretch, least_share if length == ngram else 1.0))
+        blocks[length] = ([], 0)
+
+    for item in items.withColumn("size", size).filter("size > 0").toLocalIterator():
+        length = min(item["size"], ngram)
+        block, words = blocks[length]
         block.append(item)
-        size += len(item["text"].split())
-        if size >= block_words:
-            found.append(_search(rows, block, ngram, stretch, least_share))
-            block, size = [], 0
-    if block or not found:
-        found.append(_search(rows, block, ngram, stretch, least_share))
+        blocks[length] = block, words + item["size"]
+        if blocks[length][1] >= block_words:
+            search(length)
+    for length in blocks:
+        if blocks[length][0] or length == ngram and not found:
+            search(length)
     return reduce(DataFrame.unionByName, found).select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "similarity")

@@ -7,8 +7,9 @@ classes without numbers, so that the pages of one template share names. Every
 page votes for its paths, the votes are summed per host, and the text is then
 taken from the winning path. A page without that path uses its own best one.
 
-The text is that of the whole article: from the winning container it widens to
-the article around it, or as far as there is more prose.
+Where the winning container lies in an article element, the text is that of the
+whole article. Elsewhere it is that of the container, and what stands beside it,
+such as teasers or legal notes, stays out.
 
 Elements named like page furniture are left out, unless the article is inside:
 layouts put such names on wrappers around the whole page, too.
@@ -30,7 +31,8 @@ from feedlens.session import fresh_dir
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+>",
     re.S | re.I,
@@ -68,7 +70,7 @@ class Page:
     def __init__(self, source: str):
         self.parents, self.paths, self.blocks = [-1], [""], []
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, whether it is left out
-        self._regions, self._region_of, self._prose = [-1], [0], []  # outer region; each container's region; whether each block is prose
+        self._regions, self._region_of = [-1], [0]  # outer region; each container's region
         self._text: list[str] = []
         self._linked = self._in_link = 0
         at = 0
@@ -91,7 +93,6 @@ class Page:
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append((self._open[-1][1], text, min(self._linked, len(text))))
-            self._prose.append(next((x[0] for x in reversed(self._open) if x[0] in BLOCKS), "") in LEAVES)
         self._text, self._linked = [], 0
 
     def _pop_to(self, at: int) -> None:
@@ -169,31 +170,16 @@ class Page:
         for i in range(1, len(own)):
             kept.append(kept[self._regions[i]] and 10 * found < below[i])
             found += own[i] * kept[i]
-        left = [kept[self._region_of[b[0]]] for b in self.blocks]
-        self.blocks = [b for b, x in zip(self.blocks, left) if x]
-        self._prose = [p for p, x in zip(self._prose, left) if x]
+        self.blocks = [b for b in self.blocks if kept[self._region_of[b[0]]]]
 
     def _whole(self, path: str) -> set[int]:
-        """The containers of the whole articles that those named ``path`` are parts of."""
-        prose = [0] * len(self.paths)
-        for (container, text, linked), is_prose in zip(self.blocks, self._prose):
-            prose[container] += (len(text) - 2 * linked) * is_prose
-        for c in range(len(prose) - 1, 0, -1):
-            prose[self.parents[c]] += prose[c]
+        """The containers named ``path``, or the outermost articles around them."""
         found = set()
-        for c in (c for c, p in enumerate(self.paths) if p == path):
-            around = [c]
+        for container in (c for c, p in enumerate(self.paths) if p == path):
+            around = [container]
             while around[-1] > 0:
                 around.append(self.parents[around[-1]])
-            tags = [self._tag(x) for x in around]
-            top = max((i for i, tag in enumerate(tags) if tag == "article"), default=0)
-            end = max((i for i, tag in enumerate(tags) if tag == "main"), default=top if "article" in tags else len(tags) - 1)
-            whole = around[top]
-            for outer in around[top + 1 : end + 1]:
-                if prose[outer] < prose[whole]:
-                    break
-                whole = outer if prose[outer] > prose[whole] else whole
-            found.add(whole)
+            found.add(next((c for c in reversed(around) if self._tag(c) == "article"), container))
         return found
 
     def scores(self) -> dict[str, float]:

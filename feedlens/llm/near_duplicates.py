@@ -45,6 +45,8 @@ BAND_NUMBERS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 ODD_BITS = np.uint64(0x5555555555555555)
 # Standard errors of the estimated similarity allowed below the threshold.
 SLACK = 5
+# Ids of candidates that are sent to all tasks instead of moving the texts to them.
+SENT_IDS = 2_000_000
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -246,11 +248,13 @@ def near_duplicate_classes(
     members = banded.join(shared, "band").join(sets.select("id", "sketch").distinct(), "id")
     candidates = _in_tasks(members.select("band", "id", "sketch"), shared, "band", block_members)
     near = candidates.select("task", "id", "sketch").mapInArrow(_estimated_links(least_matches(percent / 100)), LINKS)
-    groups = star_components(near).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    groups = _saved(star_components(near).select(F.col("node").alias("id"), F.col("component").alias("group")), "near-duplicate-groups")
+    # A few ids go to the texts, so that only texts in groups are moved. Each takes 16 bytes.
+    few = groups.count() <= SENT_IDS
 
     weights = sets.join(groups, "id").groupBy("group").agg(F.sum("n_shingles").alias("weight"))
     full = (
-        source.join(groups, "id").mapInArrow(_shingle_sets(shingle_words), "group long, id long, shingles binary")
+        source.join(F.broadcast(groups) if few else groups.hint("merge"), "id").mapInArrow(_shingle_sets(shingle_words), "group long, id long, shingles binary")
     )
     tasks = _in_tasks(full, weights, "group", block_shingles).select("task", "id", "shingles")
     links = tasks.mapInArrow(_confirmed_links(percent), LINKS)

@@ -33,7 +33,8 @@ def best_paths(rows, branches):
 
 
 @pytest.mark.parametrize("branches", [1, 3])
-def test_best_branches(spark, branches):
+def test_best_branches(spark, branches, monkeypatch):
+    monkeypatch.setattr("feedlens.operators.joins.FEW", 1)  # so that both threads count as large
     r, rows = random.Random(7), []
     for i in range(400):
         parent = None if i % 50 == 0 else f"m{i - 1 if i < 60 else r.choice([i - 1, i - 1, i - i % 50, r.randrange(i - i % 50, i)])}"

@@ -124,7 +124,10 @@ def test_whole_article(spark):
     menu, comments = '<nav><a href="/">Home</a></nav>', f'<div class="comments">{body * 3}</div>'
     pages = {
         "nested": (f"<article><h1>Head</h1><p>Lead</p><div class=body>{body}</div></article><p>Other", f"Head\n\nLead\n\n{text}"),
-        "sections": (f"{menu}<div class=a>{body}</div><div class=b>{more}</div>", f"{text}\n\nSome more of it."),
+        "beside": (f"{menu}<div class=story>{body}</div><div class=b>{more}</div><div class=legal>{more}</div>", text),
+        "sections": (f"{menu}<div class=all><div class=a>{body}</div><div class=b>{body}</div><div class=c>{body}</div></div>", "\n\n".join([text] * 3)),
+        "icon": (f'<article><h1>Head</h1><svg class="i"/>{more}<svg><title>no</title></svg></article>', "Head\n\nSome more of it."),
+        "element": (f"<template-view><article>{more}</article></template-view><template><p>{text}</p></template>", "Some more of it."),
         "wrapper": (f'<div class="content has-sidebar">{menu}<article>{body}</article>{comments}</div>', text),
         "form": (f"<form>{menu}<div class=x>{body}</div></form>", text),
         "teasers": (f'<article>{more}</article><div class="related"><p>{text}</p></div>', "Some more of it."),
@@ -133,6 +136,15 @@ def test_whole_article(spark):
     assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {i: t for i, (_, t) in enumerate(pages.values())}
 
 
+def test_pages_of_a_host_decide_together(spark):
+    """The longest part of one page is a notice; on the others it is the story, so that wins on all."""
+    part = lambda name, n: f"<div class={name}><p>{' '.join([name + ' is told.'] * n)}</p></div>"
+    pages = [part("story", 20) + part("terms", 3)] * 4 + [part("story", 5) + part("terms", 9)]
+    table = spark.createDataFrame([(i, "http://host.example/", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert got[4] == " ".join(["story is told."] * 5) and all("terms" not in text for text in got.values())
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
 def test_token_counts(spark, docs):
     special = ["a<|endoftext|> b՘x  \n\n z", "日本語 テスト 123 ١٢٣", "\x1c\x85  x  y ²½", "don't DON'T we'll 12ab", None]
@@ -207,13 +219,50 @@ def test_benchmark_copies(spark, docs, odd_ids):
     changed = [w if i % 6 else "new" for i, w in enumerate(item)]
     texts = [words(50, 10) + item + words(5, 11), changed + words(20, 12), words(80, 13) + item[:8], other + changed, None]
     table = spark.createDataFrame([(i, t and " ".join(t).upper()) for i, t in enumerate(texts)], "doc_id long, text string")
-    items = spark.createDataFrame([(1, " ".join(item)), (2, "\n".join(other)), (3, None), (4, "too short"), (None, "")], "item_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "\n".join(other)), (3, None), (4, "not there"), (None, "")], "item_id long, text string")
     got = {(r[0], r[1]): r[2] for r in find_benchmark_copies(table, items).collect()}
     assert set(got) == {(0, 1), (1, 1), (3, 1), (3, 2)} and got[0, 1] == 1 and 0.5 < got[1, 1] < 0.9
     assert got == {(r[0], r[1]): r[2] for r in find_benchmark_copies(table, items, block_words=1).collect()}
     assert find_benchmark_copies(odd_ids, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    items = [(1, "forty two"), (2, "水の温度は摂氏百度で沸騰する"), (3, "Ozymandias"), (4, "น้ำเดือดที่ร้อยองศา")]
+    texts = ["It is Forty Two .", "forty and two", "つまり水の温度は摂氏百度で沸騰するのだ。", "王様 ozymandias", "水と温度", "ก่อนน้ำเดือดที่ร้อยองศาเสมอ"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_benchmark_copies(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (5, 4, 1.0)]
+
+
+def plain_alignment(item, passage):
+    """Smith-Waterman over all cells: a match adds 2, a mismatch or gap takes 1."""
+    above, best = [0] * (len(passage) + 1), 0
+    for a in item:
+        row = [0]
+        for j, b in enumerate(passage):
+            row.append(max(0, above[j] + (2 if a == b else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_benchmark_copies_equal_plain_alignment(spark):
+    r = random.Random(6)
+    items = [words(r.randint(12, 40), 300 + i) for i in range(12)]
+    texts = []
+    for i in range(60):
+        copy = [w if r.random() > 0.08 * (i % 4) else "changed" for w in r.choice(items)]
+        texts.append(words(r.randint(0, 60), 500 + i) + copy[: r.choice([8, 99, 99])] + words(r.randint(0, 60), 700 + i))
+    expected = {}
+    for d, text in enumerate(texts):
+        for n, item in enumerate(items):
+            share = plain_alignment(item, text) / (2 * len(item))
+            if share >= 0.5:
+                expected[d, n] = share
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = find_benchmark_copies(table, spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == pytest.approx(expected) and len(expected) > 30
+
+
 def test_web_archive_round_trip(spark, scratch):
     magic = warc.MAGIC
     fake = f"x {magic}WARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n{magic}Content-Length: 5\r\n\r\nhello\r\n\r\n{magic}{magic}é"
