@@ -41,6 +41,24 @@ def is_scalar(value: Column) -> Column:
     return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
 
 
-def scalar_text(value: Column) -> Column:
-    """A scalar as text: a string as is, a number or boolean as its JSON text."""
-    return F.try_variant_get(value, "$", "string")
+# One JSON string or one number; the number's characters are the second group.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+MARK = "\x01"  # cannot stand in JSON text
+
+
+def numbers_quoted(line: Column) -> Column:
+    """A line of JSON with every number made a string of the same characters."""
+    marked = F.regexp_replace(line, STRING_OR_NUMBER, f"$1{MARK}$2{MARK}")
+    return F.replace(F.replace(marked, F.lit(MARK * 2), F.lit("")), F.lit(MARK), F.lit('"'))
+
+
+def scalar_text(value: Column, line: Column, path: str) -> Column:
+    """A scalar as text: a string as is, a number or boolean as it is written at ``path`` of the line.
+
+    A parsed number has lost its spelling (``1.10`` reads as ``1.1``), so the
+    few lines with a number here are read once more.
+    """
+    text = F.try_variant_get(value, "$", "string")
+    number = text.rlike("^-?[0-9]") & (type_name(value) != "STRING")
+    written = F.try_variant_get(F.try_parse_json(numbers_quoted(line)), path, "string")
+    return F.when(number, written).otherwise(text)

@@ -146,17 +146,21 @@ def parse_lines(lines: DataFrame, value: str = "value", keep_empty: bool = False
     out = judged.select(*keep, value, F.inline(F.array(carried)))
     ok = F.col("_attempted") & F.col("reject_reason").isNull()
     leaf = {name: F.col(name) for name in _LEAVES}
+
+    def written(name: str) -> Column:
+        return scalar_text(leaf[name], F.col(value), _LEAVES[name])
+
     post = {
         "post_id": integer_or_null(leaf["_id"]),
-        "text": scalar_text(leaf["_text"]),
+        "text": written("_text"),
         "user_id": integer_or_null(leaf["_uid"]),
-        "user_name": scalar_text(leaf["_uname"]),
+        "user_name": written("_uname"),
         "followers_count": integer_or_null(leaf["_ufc"]),
         "is_retweet": leaf["_ruid"].isNotNull(),
         "retweeted_user_id": F.coalesce(integer_or_null(leaf["_ruid"]), F.lit(0).cast("bigint")),
-        "retweeted_user_name": scalar_text(leaf["_runame"]),
+        "retweeted_user_name": written("_runame"),
         "timestamp_ms": integer_or_null(leaf["_ts"]),
-        "lang": scalar_text(leaf["_lang"]),
+        "lang": written("_lang"),
     }
     return out.select(
         *keep, value,

@@ -528,9 +528,10 @@ def stream_hourly_language_counts(spark: SparkSession, base: str) -> DataFrame:
 def stream_watermarked_language_counts(spark: SparkSession, base: str) -> DataFrame:
     """hour_ms, language, n_posts: hourly counts whose state is dropped two hours behind the stream."""
     S, stream = _live(spark, base)
-    store = fresh_dir(spark, "stream-watermarked")
-    _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store, keys=["hour_ms", "language"]))
-    return S.read_updates(spark, store, ["hour_ms", "language"], "hour_ms BIGINT, language STRING, n_posts BIGINT")
+    store, keys = fresh_dir(spark, "stream-watermarked"), ["window_ms", "hour_ms", "language"]
+    _drain(S.run_update_job(S.watermarked_language_counts_stream(stream, _names(spark, base)), store, keys=keys))
+    parts = S.read_updates(spark, store, keys, "window_ms BIGINT, hour_ms BIGINT, language STRING, n_posts BIGINT")
+    return parts.groupBy("hour_ms", "language").agg(F.sum("n_posts").alias("n_posts"))
 
 
 def stream_trending_hashtags(spark: SparkSession, base: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens import UNDETERMINED
-from feedlens.operators.languages import DAY_MS, HOUR_MS, floor_to
+from feedlens.operators.languages import HOUR_MS, floor_to
 from feedlens.operators.lookup import attach_names, dedupe_lookup
-from feedlens.operators.parse import POST_COLUMNS, parse_lines
+from feedlens.operators.parse import POST_COLUMNS, POST_SCHEMA, parse_lines
 from feedlens.operators.phrases import hashtag_counts
 from feedlens.streaming.sinks import read_batches, read_latest_batch, write_batch_once
 
@@ -109,15 +109,17 @@ def watermarked_language_counts_stream(deliveries: DataFrame, names: DataFrame,
 
     State for an hour is dropped once the watermark passes its end, so
     memory stays bounded by the delay, not by the stream's length.
+
+    A post dated after its arrival, as by a clock that runs ahead, moves the
+    stream no further than its arrival does, and is still counted in its own
+    hour. Such an hour may come in parts, told apart by ``window_ms``; add them up.
     """
-    # A broken clock far ahead would move the watermark past all other posts, so such posts get no event time and aren't counted.
-    plausible = F.col("timestamp_ms").between(0, F.unix_millis("received_at") + DAY_MS)
-    event_time = F.timestamp_millis(F.when(plausible, F.col("timestamp_ms")))
-    posts = named(deliveries, names).withColumn("event_time", event_time).filter("event_time IS NOT NULL")
-    windows = posts.withWatermark("event_time", delay).groupBy(
-        F.window("event_time", "1 hour").alias("w"), "language"
+    posts = named(deliveries, names)
+    event_time = F.timestamp_millis(F.greatest(F.least("timestamp_ms", F.unix_millis("received_at")), F.lit(0)))
+    windows = posts.withColumn("event_time", event_time).withWatermark("event_time", delay).groupBy(
+        F.window("event_time", "1 hour").alias("w"), floor_to("timestamp_ms", HOUR_MS).alias("hour_ms"), "language"
     ).agg(F.count(F.lit(1)).alias("n_posts"))
-    return windows.select(F.unix_millis(F.col("w.start")).alias("hour_ms"), "language", "n_posts")
+    return windows.select(F.unix_millis(F.col("w.start")).alias("window_ms"), "hour_ms", "language", "n_posts")
 
 
 def hashtag_counts_stream(deliveries: DataFrame) -> DataFrame:
@@ -207,7 +209,7 @@ def run_ingest(deliveries: DataFrame, store: str, once: bool = True) -> Streamin
 
 def read_ingested(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """(posts, quarantine) written by :func:`run_ingest`, committed files only."""
-    rows = spark.read.parquet(f"{store}/tables")
+    rows = spark.read.schema(f"delivery_id BIGINT, {POST_SCHEMA}, value STRING, reject_reason STRING, kind STRING").parquet(f"{store}/tables")
     posts = rows.filter(F.col("kind") == "post").select("delivery_id", *POST_COLUMNS)
     quarantine = rows.filter(F.col("kind") == "reject").select("delivery_id", "value", "reject_reason")
     return posts, quarantine

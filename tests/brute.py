@@ -29,12 +29,28 @@ def _no_dups(pairs):
     return seen
 
 
+class WrittenInt(int):
+    """A number that remembers its characters."""
+
+
+class WrittenDecimal(Decimal):
+    """A number that remembers its characters."""
+
+
+def _written(kind):
+    def read(text):
+        number = kind(text)
+        number.text = text
+        return number
+    return read
+
+
 def _bad_constant(name):
     raise ValueError(name)
 
 
 _decoder = json.JSONDecoder(
-    object_pairs_hook=_no_dups, parse_float=Decimal, parse_constant=_bad_constant
+    object_pairs_hook=_no_dups, parse_float=_written(WrittenDecimal), parse_int=_written(WrittenInt), parse_constant=_bad_constant
 )
 
 
@@ -68,9 +84,7 @@ def as_text(x):
         return None
     if isinstance(x, bool):
         return "true" if x else "false"
-    if isinstance(x, Decimal):
-        return str(x.normalize()) if x == x.to_integral_value() else str(x)
-    return str(x)
+    return getattr(x, "text", x)
 
 
 def judge(line: str):

@@ -143,3 +143,13 @@ def test_matches_plain_python_rules_on_whole_table(spark, scale):
                     mismatches.append((r["line_id"], c, post[c], row[c]))
     assert set(got) == expected_ids
     assert mismatches == []
+
+
+def test_numbers_keep_their_characters(spark):
+    """Numbers where text belongs come out as written; those inside strings and other fields don't matter."""
+    post = '{{"id":1,"text":{},"user":{{"id":2,"followers_count":3,"name":{},"x":[1.50,"a: 2.0, \\"3.0"]}},"timestamp_ms":"4","lang":{}}} 1.0'
+    cases = [("1.10", "1e3", "-0"), ("12345678901234567890.50", "-7", "1E+2"), ('"1.10"', '"\\u00e9 1.0"', "true"), ("0.0", '"say \\"1.5\\""', '"-"')]
+    lines = spark.createDataFrame([(i, post.format(*case)) for i, case in enumerate(cases)], "line_id long, value string")
+    expected = [("1.10", "1e3", "-0"), ("12345678901234567890.50", "-7", "1E+2"), ("1.10", "é 1.0", "true"), ("0.0", 'say "1.5"', "-")]
+    got = parse_lines(lines).orderBy("line_id").select("text", "user_name", "lang").collect()
+    assert [tuple(r) for r in got] == expected

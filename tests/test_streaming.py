@@ -6,6 +6,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from feedlens.plans import catalog
 from feedlens.streaming import live as S
 from feedlens.streaming.sinks import read_batches
 from tests import brute
@@ -150,3 +151,25 @@ def test_replayed_batch_is_written_once(spark, scratch):
     write_batch_once(df, store, 0)
     write_batch_once(df, store, 1)
     assert sorted((r["batch_id"], r["x"]) for r in read_batches(spark, store).collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_posts_dated_ahead_are_counted(spark, scratch):
+    """A clock three days ahead neither loses its own post nor those that arrive after it. All posts are made up."""
+    hour, start = 3_600_000, 1_760_000_400_000  # on a full hour
+    post = '{"id":%d,"user":{"id":1,"followers_count":1},"timestamp_ms":%d,"lang":"xx"}'
+    dated = [0, 1, 72, 20, 2, 73, 3]
+    folder = f"{scratch}/base/live_lines.parquet"
+    for i, hours in enumerate(dated):
+        row = [(i, 0, i, start // 1000 + i * 1800, post % (i, start + hours * hour))]
+        spark.createDataFrame(row, "delivery_id long, topic_partition int, queue_offset long, at long, value string").selectExpr(
+            "delivery_id", "topic_partition", "queue_offset", "timestamp_seconds(at) AS received_at", "value").coalesce(1).write.mode("append").parquet(folder)
+    names = spark.createDataFrame([(2, None, None, None, None, None)], "row_no long, iso639_2 string, code string, language string, name_fr string, name_de string")
+    names.write.parquet(f"{scratch}/base/language_names.parquet")
+    got = catalog.stream_watermarked_language_counts(spark, f"{scratch}/base").collect()
+    assert sorted((r.hour_ms, r.n_posts) for r in got) == sorted((start + hours * hour, 1) for hours in dated)
+
+
+def test_empty_queue_gives_an_empty_table(spark, scratch):
+    spark.createDataFrame([], S.DELIVERY_SCHEMA).write.parquet(f"{scratch}/base/live_lines.parquet")
+    posts = catalog.stream_ingest_posts(spark, f"{scratch}/base")
+    assert posts.count() == 0 and posts.columns[:2] == ["delivery_id", "post_id"]
