@@ -277,6 +277,13 @@ def language_bigrams(spark: SparkSession, base: str) -> DataFrame:
     return frequent_word_pairs(_named(spark, base))
 
 
+def bursting_words(spark: SparkSession, base: str) -> DataFrame:
+    """word, first_hour_ms, last_hour_ms, n_posts: words whose hourly use suddenly jumps."""
+    from feedlens.operators.bursts import bursting_words as bursts
+
+    return bursts(_posts(spark, base))
+
+
 # Posts and accounts
 
 
@@ -556,6 +563,16 @@ def stream_dedupe_posts(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("post_id", "delivery_id", "user_id", "followers_count", "timestamp_ms", "lang")
 
 
+def stream_silent_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """user_id, last_hour_ms, n_hours: accounts that posted hour after hour and fell silent."""
+    from feedlens.streaming.silence import read_silent_accounts, run_silent_accounts
+
+    _, stream = _live(spark, base)
+    store = fresh_dir(spark, "stream-silence")
+    _drain(run_silent_accounts(stream, store))
+    return read_silent_accounts(spark, store)
+
+
 def stream_user_profiles_upsert(spark: SparkSession, base: str) -> DataFrame:
     """user_id, user_name, followers_count, last_post_ms, n_posts, merged after every micro-batch."""
     S, stream = _live(spark, base)
