@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,8 +35,11 @@ from feedlens.sources import read_table
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret for surrogates: the setting ``spark.feedlens.surrogateKey``. Set your own before publishing data."""
-    return spark.conf.get("spark.feedlens.surrogateKey", "feedlens")
+    """The secret for surrogates: the setting ``spark.feedlens.surrogateKey``, or a new random one.
+
+    Only with the same secret do two runs replace a value alike.
+    """
+    return spark.conf.get("spark.feedlens.surrogateKey", None) or secrets.token_hex(32)
 
 
 def held_out(doc_id: Column) -> Column:
