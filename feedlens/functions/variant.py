@@ -56,9 +56,9 @@ def scalar_text(value: Column, line: Column, path: str) -> Column:
     """A scalar as text: a string as is, a number or boolean as it is written at ``path`` of the line.
 
     A parsed number has lost its spelling (``1.10`` reads as ``1.1``), so the
-    few lines with a number here are read once more.
+    few lines with a number here are read once more, for this path alone.
     """
     text = F.try_variant_get(value, "$", "string")
     number = text.rlike("^-?[0-9]") & (type_name(value) != "STRING")
-    written = F.try_variant_get(F.try_parse_json(numbers_quoted(line)), path, "string")
+    written = F.get_json_object(numbers_quoted(line), path)
     return F.when(number, written).otherwise(text)
