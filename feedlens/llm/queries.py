@@ -65,10 +65,10 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A toxicity score for every document, learnt from two thirds of the labels."""
+    """A toxicity score for every document, learnt from two thirds of the labels, with the examples that decided it."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out(F.col("doc_id")))
     scores = score_toxicity(read_table(spark, sf_dir, "documents"), labels)
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "neighbours")
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

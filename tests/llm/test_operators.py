@@ -20,7 +20,7 @@ from feedlens.llm.near_duplicates import near_duplicate_classes
 from feedlens.llm.passages import _repeating_windows, remove_repeated_passages
 from feedlens.llm.surrogates import replace_personal_data
 from feedlens.llm.token_counts import count_tokens
-from feedlens.llm.toxicity import BLOCK, NEIGHBOURS, NeighbourIndex, score_toxicity
+from feedlens.llm.toxicity import NEIGHBOURS, TEXTS, WIDTH, BlockMaxIndex, find_neighbours, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -180,17 +180,36 @@ def test_rare_toxic_wording(spark):
 
 
 def test_nearest_examples_are_exact():
+    """The block-max search against all products, with repeated examples, texts without terms, and few examples."""
     import numpy as np
 
     r = np.random.default_rng(1)
-    vectors = (r.random((5 * BLOCK - 7, 40)) * (r.random((5 * BLOCK - 7, 40)) < 0.1)).astype(np.float32)
-    index = NeighbourIndex(vectors, r.integers(0, 2, len(vectors)))
-    for _ in range(50):
-        terms = np.sort(r.choice(40, 4, replace=False))
-        weights = r.random(4)
-        found, _ = index.nearest(terms, weights)
-        best = np.sort(vectors[:, terms] @ weights)[::-1][:NEIGHBOURS]
-        assert np.allclose(found, best[best > 0], atol=1e-6)
+    for size in (1, 5, 20 * WIDTH - 7):
+        vectors = r.random((size, 300)) * (r.random((size, 300)) < np.linspace(0.003, 0.3, 300))
+        vectors[size // 2 :] = vectors[: size - size // 2]
+        rows, terms = np.nonzero(vectors)
+        index = BlockMaxIndex(rows, terms, vectors[rows, terms], 300, size)
+        texts = r.random((TEXTS + 9, 300)) * (r.random((TEXTS + 9, 300)) < 0.03)
+        texts[3] = 0
+        rows, terms = np.nonzero(texts)
+        similar, numbers = find_neighbours(index, rows, terms, texts[rows, terms], len(texts))
+        products = np.rint(texts @ vectors.T * 1e5) / 1e5
+        best = -np.sort(-products, axis=1)[:, :NEIGHBOURS]
+        assert np.allclose(similar, best, atol=2e-5)
+        assert np.allclose(np.take_along_axis(products, numbers, 1), best, atol=2e-5)
+        assert all(len(set(x)) == len(x) for x in numbers.tolist())
+
+
+def test_toxicity_evidence(spark):
+    """Each score comes with the examples nearest to the text, a copy of it first."""
+    rows = [(f"d{i}", " ".join(random.Random(i).choices(words(60, 8), k=30) + ["zounds"] * 2 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame([*rows, ("copy", rows[8][1], None), ("none", None, None)], "doc_id string, text string, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(table, table).collect()}
+    near = got["copy"].neighbours
+    assert len(near) == NEIGHBOURS and all(x.toxic == int(int(x.id[1:]) % 4 == 0) for x in near)
+    assert [x.similarity for x in near] == sorted((x.similarity for x in near), reverse=True)
+    indexed = {x.id for r in got.values() for x in r.neighbours}
+    assert all(got[d].neighbours[0].id == d for d in indexed) and got["none"].neighbours == []
 
 
 def test_source_mix(spark, docs, odd_ids):
