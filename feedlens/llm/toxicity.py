@@ -38,7 +38,7 @@ TEXTS = 256  # searched together
 WIDTH = 64  # examples of a block
 FIRST = 8  # blocks opened before any is ruled out
 NEIGHBOURS = 7
-COMMON = 1 / 12
+COMMON = 1 / 30
 MIN_EXAMPLES = 4
 ONCE = 0.2  # what a term counts that occurs once
 # Lower-case ASCII letters, digits and all other scripts; what separates words is 0.
