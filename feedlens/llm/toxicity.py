@@ -40,6 +40,7 @@ FIRST = 8  # blocks opened before any is ruled out
 NEIGHBOURS = 7
 COMMON = 1 / 30
 MIN_EXAMPLES = 4
+MIN_SEPARATION = 0.7  # standard errors; terms below say too little about the label to be worth a search
 ONCE = 0.2  # what a term counts that occurs once
 # Lower-case ASCII letters, digits and all other scripts; what separates words is 0.
 LETTERS = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + list(range(128, 256)), np.uint8)
@@ -195,7 +196,7 @@ def _separation(n: np.ndarray, toxic: np.ndarray, squares: np.ndarray, n_toxic:
     """
     total = n_toxic + n_other
     spread = squares / total - (n / total) ** 2 + 1 / total
-    return np.abs(toxic / n_toxic - (n - toxic) / n_other) / np.sqrt(spread * (1 / n_toxic + 1 / n_other)) + 1e-9
+    return np.abs(toxic / n_toxic - (n - toxic) / n_other) / np.sqrt(spread * (1 / n_toxic + 1 / n_other))
 
 
 def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,7 +259,11 @@ def score_toxicity(
     terms = terms.groupBy("term").agg(
         F.count(F.lit(1)).alias("examples"), F.sum(frequency).alias("n"), F.sum(frequency * F.col("toxic")).alias("toxic"), F.sum(frequency**2).alias("squares"))
     learnt = terms.filter(F.col("examples") >= MIN_EXAMPLES).orderBy("term").toArrow() if n_toxic and n_other else None
-    vocabulary, *sums = [learnt[c].to_numpy() for c in ("term", "n", "toxic", "squares")] if learnt else [np.zeros(0, np.int64)]
+    vocabulary, separation = np.zeros(0, np.int64), np.zeros(0)
+    if learnt:
+        vocabulary, *sums = (learnt[c].to_numpy() for c in ("term", "n", "toxic", "squares"))
+        separation = _separation(*sums, n_toxic, n_other)
+        vocabulary, separation = vocabulary[separation >= MIN_SEPARATION], separation[separation >= MIN_SEPARATION]
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +285,7 @@ def score_toxicity(
         found = np.zeros(len(vocabulary) + 1)
         counted = rows.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
         found[counted["term"].to_numpy()] = counted["n"].to_numpy()
-        worth = (np.log((1 + found[-1]) / (1 + found[:-1])) + 1) * _separation(*sums, n_toxic, n_other)
+        worth = (np.log((1 + found[-1]) / (1 + found[:-1])) + 1) * separation
         packed = examples.orderBy("id").select("id", "test", "toxic", "text").mapInArrow(
             packed_terms, f"id {id_type}, test boolean, toxic int, terms binary, counts binary").toArrow()
         parts = []
