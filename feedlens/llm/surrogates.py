@@ -1,7 +1,8 @@
 """Personal data replaced by made-up values of the same type.
 
-Addresses, phone, card and identity numbers, network addresses, access tokens
-and names after a form of address are found by pattern. Each gets a surrogate
+Addresses, phone, card, account and identity numbers, network addresses, access
+tokens and names after a form of address are found by pattern. The words of such
+a name are then replaced wherever the document uses them again. Each value gets a surrogate
 drawn from a secret key, so the same value is replaced alike everywhere, also
 when it is written with other separators or letter case. Surrogates keep the
 format, names also gender and script. A value whose surrogate is taken by
@@ -27,15 +28,17 @@ NAME = r"\p{Lu}[\p{L}'’-]+"
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "token": r"(?<![\p{L}\p{N}_-])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}+)(?![\p{L}\p{N}_-])",
-    "phone": r"(?<![\d+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}|\d{3}([.-])\d{3}\1\d{4})(?!\d)",
-    "card": r"(?<![\d+.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "phone": r"(?<![\d+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}|\d{3}([ .-])\d{3}\1\d{4}|0\d{2,4}[ /-]\d{5,8})(?!\d)",
+    "card": r"(?<![\d+.-])(?:3[47]\d\d[ -]\d{6}[ -]\d{5}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)",
+    "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2} ?(?:[A-Z]{4}|\d{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    "network6": r"(?<![\p{L}\p{N}:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "network": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "name": rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME}){{0,2}}",
 }
 NUMBERS = "|".join(KINDS[k] for k in ("phone", "card", "identity", "network"))
 # No mention starts inside a word.
-ANY = rf"(?<![\p{{L}}\p{{N}}])(?:(?=[\d+(])(?:{NUMBERS})|{KINDS['name']}|{KINDS['token']}|{KINDS['email']})"
+ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{KINDS['network6']}|(?=[\d+(])(?:{NUMBERS})|{KINDS['account']}|{KINDS['name']}|{KINDS['token']}|{KINDS['email']})"
 # What every text with a mention contains.
 SIGNS = rf"[0-9@]|{TITLE}\p{{Lu}}"
 DIGIT_KINDS = ["phone", "card", "identity"]
@@ -51,7 +54,7 @@ def _mentions(text: str) -> Column:
 
 def _kind(mention: Column) -> Column:
     kind = F.when(mention.contains("@"), "email")
-    for name in ("token", "identity", "network", "phone", "card"):
+    for name in ("token", "identity", "network", "network6", "account", "phone", "card"):
         kind = kind.when(mention.rlike(rf"^(?:{KINDS[name]})$"), name)
     return kind.otherwise("name")
 
@@ -62,7 +65,7 @@ def _values(mention: Column, kind: Column) -> Column:
     forename = F.when(mention.rlike(rf"^(?:{WOMEN})\b"), "woman").when(mention.rlike(rf"^(?:{MEN})\b"), "man").otherwise("person")
     names = F.transform(words, lambda w, i: F.struct(F.when(i == F.size(words) - 1, "surname").otherwise(forename).alias("kind"), F.lower(w).alias("value")))
     digits = F.regexp_replace(F.regexp_replace(mention, r"^\+\d{1,3}(?=[ .(-])", ""), r"\D", "")
-    value = F.when(kind.isin(DIGIT_KINDS), digits).otherwise(F.lower(mention))
+    value = F.when(kind.isin(DIGIT_KINDS), digits).when(kind == "account", F.lower(F.replace(mention, F.lit(" ")))).otherwise(F.lower(mention))
     return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("value"))))
 
 
@@ -81,12 +84,12 @@ def _surrogate(kind: Column, value: Column, draws: Column, key: str) -> Column:
     name = F.concat(F.array_join(syllables, ""), ending)
     name = F.when(value.rlike(r"^\p{IsCyrillic}"), F.translate(name, LATIN, CYRILLIC)).otherwise(name)
     parts = F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
-    hexadecimal = value.rlike("^[0-9a-f]+$")
+    hexadecimal = value.rlike("^[0-9a-f:]+$")
     last_label = F.length(value) - F.length(F.substring_index(value, ".", -1))
 
     def letter(c: Column, i: Column) -> Column:
         return (
-            F.when((kind == "email") & (i >= last_label), c).when(c.rlike(r"\d"), _pick("0123456789", seed, i))
+            F.when(((kind == "email") & (i >= last_label)) | ((kind == "account") & (i < 2)), c).when(c.rlike(r"\d"), _pick("0123456789", seed, i))
             .when(~c.rlike(r"\p{L}"), c).when(hexadecimal, _pick("abcdef", seed, i))
             .otherwise(_pick("abcdefghijklmnopqrstuvwxyz", seed, i))
         )
@@ -106,8 +109,29 @@ def _replacement(mention: Column, redrawn: Column, key: str) -> Column:
         c.rlike(r"\d"), F.substring(new[0], F.length(F.regexp_replace(F.substring(rest, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
     cased = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
         c != F.lower(c), F.upper(F.substring(new[0], i + 1, F.lit(1)))).otherwise(F.substring(new[0], i + 1, F.lit(1)))), "")
+    account = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c == " ", c).otherwise(
+        F.upper(F.substring(new[0], F.length(F.replace(F.substring(mention, F.lit(1), i + 1), F.lit(" "))), F.lit(1))))), "")
     name = F.concat(F.regexp_extract(mention, rf"^{TITLE}", 0), F.array_join(F.transform(new, F.initcap), " "))
-    return F.when(kind == "name", name).when(kind == "network", new[0]).when(kind.isin(DIGIT_KINDS), F.concat(code, digits)).otherwise(cased)
+    return F.when(kind == "name", name).when(kind == "network", new[0]).when(kind == "account", account).when(kind.isin(DIGIT_KINDS), F.concat(code, digits)).otherwise(cased)
+
+
+def _names_again(text: Column, found: Column, new: Column) -> Column:
+    """``text`` with the words of found names replaced wherever they stand alone, and how many were: (text, n).
+
+    ``new`` holds the replacement of each mention in ``found``. A word of
+    several names follows the first.
+    """
+    def words(mention: Column) -> Column:
+        return F.split(F.regexp_replace(mention, rf"^{TITLE}", ""), " ")
+
+    pairs = F.flatten(F.transform(F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda m: m["old"].rlike(rf"^{TITLE}")), lambda m: F.arrays_zip(
+        words(m["old"]).alias("old"), words(m["new"]).alias("new"))))
+
+    def replace(done: Column, pair: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), pair["old"], F.lit(r"\E(?![\p{L}\p{N}])"))
+        return F.struct(F.regexp_replace(done["text"], alone, pair["new"]).alias("text"), (done["n"] + F.regexp_count(done["text"], alone)).alias("n"))
+
+    return F.aggregate(F.array_distinct(pairs), F.struct(text.alias("text"), F.lit(0).alias("n")), replace)
 
 
 def _redrawn(texts: DataFrame, key: str) -> DataFrame:
@@ -157,8 +181,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
         looked_up = spark.read.schema("place long, redrawn map<string,int>").parquet(path)
         rows = rows.withColumn("place", F.xxhash64("text")).join(looked_up, "place", "left").withColumn("redrawn", F.coalesce("redrawn", none))
     rows = rows.withColumn("found", _mentions("text"))
-    new = F.concat(F.transform("found", lambda m: _replacement(m, F.col("redrawn"), key)), F.array(F.lit("")))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda a, b: F.concat(a, b)), "")
-    rows = rows.withColumn("new", F.when(F.size("found") > 0, text).otherwise(F.col("text")))
+    rows = rows.withColumn("replaced", F.transform("found", lambda m: _replacement(m, F.col("redrawn"), key)))
+    text = F.array_join(F.zip_with(F.split("text", ANY, -1), F.concat("replaced", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    rows = rows.withColumn("again", F.when(F.size("found") > 0, _names_again(text, F.col("found"), F.col("replaced"))))
+    rows = rows.withColumn("new", F.when(F.size("found") > 0, F.col("again.text")).otherwise(F.col("text")))
     columns = [F.col("new").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != count_col]
-    return rows.select(*columns, F.when(F.col("text").isNull(), 0).otherwise(F.size("found")).alias(count_col))
+    return rows.select(*columns, F.when(F.col("text").isNull(), 0).otherwise(F.size("found") + F.coalesce("again.n", F.lit(0))).alias(count_col))

@@ -331,6 +331,25 @@ def test_surrogates(spark, docs, odd_ids):
     assert sorted(map(str, plain.select("doc_id", "text").collect())) == sorted(map(str, odd_ids.select("doc_id", "text").collect()))
 
 
+def test_names_again_and_more_formats(spark):
+    """Later mentions of a name, and numbers in further formats. All persons and numbers are made up for the test."""
+    texts = [
+        "Mrs. Anna Smith called. Smith said so, and Anna agreed with Smithson.", "Call 555 123 4567 or 030 12345678.",
+        "Card 3782 822463 10005, account DE89 3704 0044 0532 0130 00 or DE89370400440532013000.", "From fe80::1ff:2 and 2001:0db8:0:0:1:2:3:4 at 12:30:45.",
+        "Smith and Anna, without a title, at 10:20, std::abs.",
+    ]
+    rows = replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    name = re.fullmatch(r"Mrs\. (\w+) (\w+) called\. (\w+) said so, and (\w+) agreed with Smithson\.", rows[0].text)
+    assert name[1] == name[4] != "Anna" and name[2] == name[3] != "Smith"
+    assert re.fullmatch(r"Call \d{3} \d{3} \d{4} or \d{3} \d{8}\.", rows[1].text)
+    account = re.fullmatch(r"Card \d{4} \d{6} \d{5}, account (DE\d\d(?: \d{4}){4} \d\d) or (DE\d{20})\.", rows[2].text)
+    assert account[1].replace(" ", "") == account[2]
+    assert re.fullmatch(r"From [a-f]{2}\d\d::\d[a-f]{2}:\d and \d{4}:\d[a-f]{2}\d:\d:\d:\d:\d:\d:\d at 12:30:45\.", rows[3].text)
+    for old in ("555 123 4567", "030 12345678", "3782 822463 10005", "3704 0044", "fe80::1ff:2", "2001:0db8"):
+        assert not any(old in r.text for r in rows)
+    assert rows[4].text == texts[4] and [r.n_replaced for r in rows] == [3, 2, 3, 2, 0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     results = [
