@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.lookup import small_side
+from feedlens.session import saved
 
 NUM_FEATURES = 1 << 16
 
@@ -28,20 +29,25 @@ def clean_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
-def char_grams(text: Column) -> Column:
-    """Character 1-, 2- and 3-grams of the text, word edges marked by spaces."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    n = F.length(padded)
-
-    def grams_of(k: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.substring(padded, i, k))
-
-    return F.filter(F.concat(grams_of(1), grams_of(2), grams_of(3)), lambda g: F.trim(g) != "")
+def with_grams(posts: DataFrame) -> DataFrame:
+    """Adds ``_grams``: the 1-, 2- and 3-grams of the cleaned ``text``, word edges marked by spaces.
 
+    Characters and pairs are columns of their own, so that each is made once
+    per post and the work grows with the length of the text. An expression
+    written inside a lambda would run again for every gram.
+    """
+    def joined(left: Column, right: Column) -> Column:
+        return F.zip_with(left, right, lambda a, b: F.concat(a, b))
 
-def with_grams(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("_grams", char_grams(clean_text(F.col("text"))))
+    chars, pairs = F.col("_chars"), F.col("_pairs")
+    padded = F.concat(F.lit(" "), clean_text(F.col("text")), F.lit(" "))
+    cut = posts.withColumn("_chars", F.split(padded, "")).withColumn(
+        "_pairs", joined(F.slice(chars, 1, F.size(chars) - 1), F.slice(chars, 2, F.size(chars)))
+    )
+    triples = joined(F.slice(pairs, 1, F.size(pairs) - 1), F.slice(chars, 3, F.size(chars)))
+    # Cleaned text has no two spaces in a row, so a gram is blank only as a single space or, without text, as two.
+    grams = F.array_remove(F.array_remove(F.concat(chars, pairs, triples), " "), "  ")
+    return cut.withColumn("_grams", grams).drop("_chars", "_pairs")
 
 
 def train(labelled: DataFrame, smoothing: float = 0.1) -> PipelineModel:
@@ -73,9 +79,11 @@ def identify_languages(posts: DataFrame, usable_codes: DataFrame, heldout_every:
     ``post_id`` is a multiple of ``heldout_every``; held-out posts are never
     used for training, so their accuracy measures the model honestly.
     """
-    candidates = posts.filter(F.col("text").isNotNull()).withColumn(
-        "heldout", F.pmod(F.col("post_id"), F.lit(heldout_every)) == 0
-    )
+    heldout = F.pmod(F.col("post_id"), F.lit(heldout_every)) == 0
+    # Training and prediction read the posts three times, so they are parsed once and kept.
+    candidates = saved(posts.filter(F.col("text").isNotNull()).select(
+        "line_id", heldout.alias("heldout"), "lang", "text", *keep
+    ))
     codes = usable_codes.select(F.col("code").alias("lang")).distinct()
     labelled = candidates.join(small_side(codes), "lang", "left_semi")
     model = train(labelled.filter(~F.col("heldout")))
